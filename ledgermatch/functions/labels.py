@@ -78,5 +78,5 @@ def weekday_number(ts: Column) -> Column:
 
 def weekday_name(ts: Column, pad: bool = True) -> Column:
     """English weekday name, right-padded with spaces to 9 characters by default."""
-    name = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts))
+    name = F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts)))
     return F.rpad(name, 9, " ") if pad else name
