@@ -1,16 +1,16 @@
 WITH t AS (
-  SELECT count_if(transaction_id IS NULL) AS txn_pk_null,
-         count_if(user_id IS NULL OR amount IS NULL OR created_at IS NULL) AS txn_not_null,
-         count_if(status IS NOT NULL AND status NOT IN ('SUCCESS', 'FAILED', 'PENDING')) AS txn_status_domain,
-         count_if(length(transaction_id) > 50 OR length(user_id) > 50 OR length(sender_upi) > 100
+  SELECT count(*) FILTER (WHERE transaction_id IS NULL) AS txn_pk_null,
+         count(*) FILTER (WHERE user_id IS NULL OR amount IS NULL OR created_at IS NULL) AS txn_not_null,
+         count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('SUCCESS', 'FAILED', 'PENDING')) AS txn_status_domain,
+         count(*) FILTER (WHERE length(transaction_id) > 50 OR length(user_id) > 50 OR length(sender_upi) > 100
                   OR length(receiver_upi) > 100 OR length(currency) > 3 OR length(status) > 20
                   OR length(upi_app) > 50 OR length(bank) > 50 OR length(category) > 50
                   OR length(device_type) > 20 OR length(city) > 50) AS txn_length
   FROM txn_log),
 p AS (
-  SELECT count_if(payment_id IS NULL) AS pay_pk_null,
-         count_if(payment_status IS NOT NULL AND payment_status NOT IN ('SUCCESS', 'FAILED', 'PENDING')) AS pay_status_domain,
-         count_if(length(payment_id) > 50 OR length(transaction_id) > 50 OR length(payment_status) > 20) AS pay_length
+  SELECT count(*) FILTER (WHERE payment_id IS NULL) AS pay_pk_null,
+         count(*) FILTER (WHERE payment_status IS NOT NULL AND payment_status NOT IN ('SUCCESS', 'FAILED', 'PENDING')) AS pay_status_domain,
+         count(*) FILTER (WHERE length(payment_id) > 50 OR length(transaction_id) > 50 OR length(payment_status) > 20) AS pay_length
   FROM settlements),
 tr AS (SELECT coalesce(sum(n), 0) AS v FROM (SELECT count(*) AS n FROM txn_log WHERE transaction_id IS NOT NULL
        GROUP BY transaction_id HAVING count(*) > 1)),

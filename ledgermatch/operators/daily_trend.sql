@@ -1,5 +1,5 @@
-WITH d AS (SELECT created_at::DATE AS txn_date, count(*) AS total_txns, count_if(status = 'SUCCESS') AS successful,
-                  count_if(status = 'FAILED') AS failed, sum(CASE WHEN status = 'SUCCESS' THEN amount END) AS vol
+WITH d AS (SELECT created_at::DATE AS txn_date, count(*) AS total_txns, count(*) FILTER (WHERE status = 'SUCCESS') AS successful,
+                  count(*) FILTER (WHERE status = 'FAILED') AS failed, sum(CASE WHEN status = 'SUCCESS' THEN amount END) AS vol
            FROM txn_log GROUP BY 1),
 w AS (SELECT *, sum(total_txns) OVER r AS s7, count(*) OVER r AS k7, lag(total_txns) OVER o AS prev
       FROM d WINDOW r AS (ORDER BY txn_date NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),

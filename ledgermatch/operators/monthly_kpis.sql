@@ -1,5 +1,5 @@
 WITH base AS (SELECT date_trunc('month', created_at)::DATE AS txn_month, count(*) AS transactions,
-                     count_if(status = 'FAILED') AS failed, CASE WHEN count(*) > 0 THEN ((20000 * count_if(status = 'FAILED') + count(*)) // (2 * count(*))) / 100.0 END AS failure_rate_pct,
+                     count(*) FILTER (WHERE status = 'FAILED') AS failed, CASE WHEN count(*) > 0 THEN ((20000 * count(*) FILTER (WHERE status = 'FAILED') + count(*)) // (2 * count(*))) / 100.0 END AS failure_rate_pct,
                      sum(CASE WHEN status = 'SUCCESS' THEN amount END) AS vol, count(DISTINCT user_id) AS users
               FROM txn_log GROUP BY 1),
 miss AS (SELECT date_trunc('month', t.created_at)::DATE AS txn_month, count(*) AS n FROM txn_log t

@@ -2,8 +2,8 @@ WITH u AS (
   SELECT user_id, count(*) AS frequency, sum(CASE WHEN status = 'SUCCESS' THEN amount END) AS monetary,
          max(created_at) AS last_txn_date,
          (epoch_us(TIMESTAMP '2025-07-01 00:00:00') - epoch_us(max(created_at))) // 86400000000 AS recency_days,
-         count_if(status = 'FAILED') AS failed_txns,
-         ((20000 * count_if(status = 'FAILED') + count(*)) // (2 * count(*))) AS rate_bp
+         count(*) FILTER (WHERE status = 'FAILED') AS failed_txns,
+         ((20000 * count(*) FILTER (WHERE status = 'FAILED') + count(*)) // (2 * count(*))) AS rate_bp
   FROM txn_log GROUP BY user_id),
 sc AS (SELECT *, ntile(5) OVER (ORDER BY recency_days NULLS LAST, user_id NULLS LAST) AS recency_score,
               ntile(5) OVER (ORDER BY frequency NULLS LAST, user_id NULLS LAST) AS frequency_score,

@@ -1,4 +1,4 @@
-WITH d AS (SELECT created_at::DATE AS txn_date, count(*) AS total, count_if(status = 'FAILED') AS failed
+WITH d AS (SELECT created_at::DATE AS txn_date, count(*) AS total, count(*) FILTER (WHERE status = 'FAILED') AS failed
            FROM txn_log GROUP BY 1),
 w AS (SELECT *, avg(100.0 * failed / total) OVER (ORDER BY txn_date NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
                   AS m FROM d)

@@ -8,8 +8,8 @@ WITH o AS (
 f AS (SELECT *, epoch_us(created_at) - epoch_us(prev_time) AS gap,
              coalesce(epoch_us(created_at) - epoch_us(prev_time) < 300000000, FALSE) AS flagged
       FROM o)
-, base AS (SELECT user_id, count(*) AS transactions, count_if(status = 'FAILED') AS failed,
-                  count_if(flagged) AS dups FROM f GROUP BY user_id),
+, base AS (SELECT user_id, count(*) AS transactions, count(*) FILTER (WHERE status = 'FAILED') AS failed,
+                  count(*) FILTER (WHERE flagged) AS dups FROM f GROUP BY user_id),
 miss AS (SELECT t.user_id, count(*) AS n FROM txn_log t WHERE t.status = 'SUCCESS'
          AND NOT EXISTS (SELECT 1 FROM settlements p WHERE p.transaction_id = t.transaction_id) GROUP BY 1),
 mism AS (SELECT t.user_id, count(*) AS n FROM txn_log t JOIN settlements p ON t.transaction_id = p.transaction_id

@@ -8,7 +8,7 @@ WITH d AS (
             ELSE '> ₹50,000' END, status FROM txn_log
   UNION ALL SELECT 'city', city, status FROM txn_log
   UNION ALL SELECT 'category', category, status FROM txn_log)
-SELECT report, dim_value, count(*)::BIGINT AS total, count_if(status = 'FAILED')::BIGINT AS failed,
-       CASE WHEN report = 'category' THEN ((2000 * count_if(status = 'FAILED') + count(*)) // (2 * count(*))) / 10.0
-            ELSE ((20000 * count_if(status = 'FAILED') + count(*)) // (2 * count(*))) / 100.0 END AS failure_rate_pct
+SELECT report, dim_value, count(*)::BIGINT AS total, count(*) FILTER (WHERE status = 'FAILED')::BIGINT AS failed,
+       CASE WHEN report = 'category' THEN ((2000 * count(*) FILTER (WHERE status = 'FAILED') + count(*)) // (2 * count(*))) / 10.0
+            ELSE ((20000 * count(*) FILTER (WHERE status = 'FAILED') + count(*)) // (2 * count(*))) / 100.0 END AS failure_rate_pct
 FROM d GROUP BY report, dim_value
