@@ -266,3 +266,29 @@ def multi_settlement_transactions(tx: DataFrame, pay: DataFrame) -> DataFrame:
         "log_rows", F.coalesce(F.col("log_rows"), F.lit(0)))
     return conform(out, "transaction_id string, settlement_count bigint, total_processed_inr decimal(22,2), "
                         "log_rows bigint")
+
+
+def unsettled_by_deadline(tx: DataFrame, pay: DataFrame, deadline_s: int = 3600) -> DataFrame:
+    """Successful log rows with no settlement within ``deadline_s`` of initiation.
+
+    A match is on time when it has a settlement time at most ``deadline_s`` after
+    ``created_at`` (early stamps count as on time).  ``outcome`` is ``Missing
+    Payment`` without any match and ``Late Settlement`` otherwise;
+    ``first_processed_at`` is the earliest known settlement time.  Settlement facts
+    are aggregated per (id, initiation time) before they meet the log rows, so
+    repeated log rows keep their multiplicity without any fan-out."""
+    cand = tx.where(is_status("status", "SUCCESS") & F.col("created_at").isNotNull()).select(
+        "transaction_id", "user_id", "amount", "created_at")
+    keys = cand.where(F.col("transaction_id").isNotNull()).select("transaction_id", "created_at").distinct()
+    on_time = (F.col("processed_at").isNotNull()
+               & (F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("processed_at"))
+                  <= F.lit(deadline_s * 1_000_000)))
+    facts = (match_inner(keys, pay.select("transaction_id", "processed_at"))
+             .groupBy("transaction_id", "created_at")
+             .agg(F.max(on_time).alias("_on_time"), F.min("processed_at").alias("first_processed_at"),
+                  F.lit(True).alias("_matched")))
+    rows = cand.join(facts, ["transaction_id", "created_at"], "left")
+    out = (rows.where(~F.coalesce(F.col("_on_time"), F.lit(False)))
+           .withColumn("outcome", F.when(F.col("_matched").isNull(), F.lit(MISSING)).otherwise(F.lit("Late Settlement"))))
+    return conform(out, "transaction_id string, user_id string, amount decimal(12,2), created_at timestamp_ntz, "
+                        "first_processed_at timestamp_ntz, outcome string")

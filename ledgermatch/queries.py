@@ -9,6 +9,7 @@ lazy DataFrame.  Jobs that write outputs write under ``session.output_root``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from ledgermatch.operators import reconcile as recon
 from ledgermatch.plans import jobs
 from ledgermatch.sources import feed
 from ledgermatch.sources.tables import read_changes, read_feed_lines, read_settlements, read_transactions
+from ledgermatch.streaming import jobs as live
+from ledgermatch.streaming.runtime import run_available
 
 # Clock of the recency-frequency-monetary scores: just after the business span.
 RFM_AS_OF = dt.datetime(2025, 7, 1)
@@ -36,7 +39,10 @@ def _pay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, root: str, job: str) -> str:
-    tag = os.path.basename(os.path.normpath(root)) or "ledger"
+    """Output folder of ``job`` for the tables in ``root``: named after the folder and
+    a digest of its full path, so two inputs never share outputs."""
+    norm = os.path.normpath(os.path.abspath(root))
+    tag = f"{os.path.basename(norm) or 'ledger'}-{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
     return os.path.join(session.output_root(spark), tag, job)
 
 
@@ -410,3 +416,56 @@ def approx_top_receivers(spark, root):
 
 def anomaly_flags(spark, root):
     return flags.daily_anomaly_flags(_tx(spark, root), _pay(spark, root))
+
+
+# ------------------------------------------------------------------ streaming
+# Each runs its streaming query over the tables in ``root`` until all available
+# input is processed and returns the result table.  The query's checkpoint lives
+# beside its outputs, so calling again resumes instead of reprocessing.
+
+def _stream(spark, root, job, start):
+    out = _out(spark, root, job)
+    run_available(start(out, os.path.join(out, "_checkpoint")))
+    return out
+
+
+def stream_ingest_feed_files(spark, root):
+    out = _stream(spark, root, "stream_ingest_feed_files",
+                  lambda o, c: live.start_ingest_feed_files(spark, root, o, c))
+    return live.ingested_transactions(spark, out)
+
+
+def stream_reconcile_with_deadline(spark, root):
+    out = _stream(spark, root, "stream_reconcile_with_deadline",
+                  lambda o, c: live.start_reconcile_with_deadline(spark, root, o, c))
+    return live.unsettled(spark, out)
+
+
+def stream_suspected_duplicates(spark, root):
+    out = _stream(spark, root, "stream_suspected_duplicates",
+                  lambda o, c: live.start_suspected_duplicates(spark, root, o, c))
+    return live.duplicate_flags(spark, out)
+
+
+def stream_hourly_failure_rate(spark, root):
+    out = _stream(spark, root, "stream_hourly_failure_rate",
+                  lambda o, c: live.start_hourly_failure_rate(spark, root, o, c))
+    return live.hourly_failure_rate(spark, out)
+
+
+def stream_settlement_upsert(spark, root):
+    out = _stream(spark, root, "stream_settlement_upsert",
+                  lambda o, c: live.start_settlement_upsert(spark, root, _pay(spark, root), o, c))
+    return live.current_settlements(spark, out)
+
+
+def stream_status_conflict_alerts(spark, root):
+    out = _stream(spark, root, "stream_status_conflict_alerts",
+                  lambda o, c: live.start_status_conflict_alerts(spark, root, o, c))
+    return live.conflict_alerts(spark, out)
+
+
+def stream_delay_sla_breaches(spark, root):
+    out = _stream(spark, root, "stream_delay_sla_breaches",
+                  lambda o, c: live.start_delay_sla_breaches(spark, root, o, c))
+    return live.sla_breaches(spark, out)

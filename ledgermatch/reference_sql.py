@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ["ledgermatch.operators", "ledgermatch.plans", "ledgermatch.sources"]
+PACKAGES = ["ledgermatch.operators", "ledgermatch.plans", "ledgermatch.sources", "ledgermatch.streaming"]
 
 
 def statements() -> dict[str, str]:
