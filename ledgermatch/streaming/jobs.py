@@ -21,7 +21,7 @@ from ledgermatch.plans.storage import exists, replace_partitions
 from ledgermatch.schema import CHANGE_SCHEMA, FEED_SCHEMA, PAY_SCHEMA, TXN_SCHEMA
 from ledgermatch.session import materialize
 from ledgermatch.sources import feed
-from ledgermatch.streaming.runtime import (BATCH, BUCKET, BucketedRecompute, bucket_of, run_available,
+from ledgermatch.streaming.runtime import (BUCKET, BucketedRecompute, bucket_of,
                                            stream_table, tagged, write_batch)
 
 
