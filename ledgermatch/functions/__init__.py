@@ -12,6 +12,7 @@ from ledgermatch.functions.columns import (
     is_status,
     pct,
     round_seconds,
+    status_filter,
     sum_where,
 )
 from ledgermatch.functions.labels import (
@@ -25,6 +26,6 @@ from ledgermatch.functions.labels import (
 
 __all__ = [
     "amount_band", "amount_band_floor", "conform", "count_where", "delay_category",
-    "delay_micros", "delay_seconds", "is_status", "pct", "round_seconds", "sum_where",
+    "delay_micros", "delay_seconds", "is_status", "pct", "round_seconds", "status_filter", "sum_where",
     "time_segment", "weekday_name", "weekday_number",
 ]

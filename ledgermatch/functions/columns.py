@@ -19,6 +19,12 @@ def is_status(col: Column | str, value: str) -> Column:
     return F.coalesce(_col(col) == F.lit(value), F.lit(False))
 
 
+def status_filter(col: Column | str, value: str) -> Column:
+    """Exact-text status predicate for ``where``: plain equality, so it reaches the
+    Parquet scan as a pushed filter (NULL statuses drop out, as in any filter)."""
+    return _col(col) == F.lit(value)
+
+
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` is true (0 when none), as bigint."""
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("bigint")

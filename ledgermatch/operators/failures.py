@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import (amount_band, amount_band_floor, conform, count_where, is_status, pct,
-                                   sum_where, time_segment, weekday_name, weekday_number)
+                                   status_filter, sum_where, time_segment, weekday_name, weekday_number)
 
 
 
@@ -31,7 +31,7 @@ def failure_rate(tx: DataFrame, by: Sequence[Column | str], places: int = 2,
 
 def failed_transactions(tx: DataFrame, ordered: bool = True) -> DataFrame:
     """Every failed log row with its hour of day, oldest first."""
-    out = conform(tx.where(is_status("status", "FAILED")).select(
+    out = conform(tx.where(status_filter("status", "FAILED")).select(
         "transaction_id", "user_id", "amount", "upi_app", "bank", "city", "created_at",
         F.hour("created_at").alias("failure_hour")),
         "transaction_id string, user_id string, amount decimal(12,2), upi_app string, bank string, "

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, count_where, is_status, pct
+from ledgermatch.functions import conform, count_where, is_status, pct, status_filter
 
 # Reconciliation labels, full and short forms.
 MISSING = "Missing Payment"
@@ -183,7 +183,7 @@ def without_settlement(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
 def missing_payments(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
     """Successful log rows with no settlement at all: money debited, never settled."""
-    rows = without_settlement(tx.where(is_status("status", "SUCCESS")), pay)
+    rows = without_settlement(tx.where(status_filter("status", "SUCCESS")), pay)
     out = conform(rows.select("transaction_id", "user_id", "amount", F.col("status").alias("txn_status"),
                               "upi_app", "bank", "created_at", F.lit(MISSING).alias("issue_type")),
                   "transaction_id string, user_id string, amount decimal(12,2), txn_status string, "
@@ -223,8 +223,8 @@ def mismatch_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
 def conflict_pairs(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Pairs where the log says SUCCESS and the settlement FAILED (exact text)."""
-    return match_inner(tx.where(is_status("status", "SUCCESS")),
-                       pay.where(is_status("payment_status", "FAILED")))
+    return match_inner(tx.where(status_filter("status", "SUCCESS")),
+                       pay.where(status_filter("payment_status", "FAILED")))
 
 
 def status_conflicts(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
@@ -277,7 +277,7 @@ def unsettled_by_deadline(tx: DataFrame, pay: DataFrame, deadline_s: int = 3600)
     ``first_processed_at`` is the earliest known settlement time.  Settlement facts
     are aggregated per (id, initiation time) before they meet the log rows, so
     repeated log rows keep their multiplicity without any fan-out."""
-    cand = tx.where(is_status("status", "SUCCESS") & F.col("created_at").isNotNull()).select(
+    cand = tx.where(status_filter("status", "SUCCESS") & F.col("created_at").isNotNull()).select(
         "transaction_id", "user_id", "amount", "created_at")
     keys = cand.where(F.col("transaction_id").isNotNull()).select("transaction_id", "created_at").distinct()
     on_time = (F.col("processed_at").isNotNull()

@@ -6,24 +6,29 @@ must hold the whole group.  These operators instead range-partition on the full
 sort key (group columns followed by the order columns), which splits a hot group
 over many tasks, and then stitch the pieces together:
 
-1. Range-partition and materialise, so every later pass sees the same cells
-   (a cell is one range partition; its number is ``_cell``).
-2. Run the window inside each (cell, group) piece: its size is bounded by the
-   range partition size, whatever the skew.
-3. Carry the last row of each piece to the next piece of the same group through
-   a table with one row per piece, small next to the data.
+1. Range-partition, sort within partitions and materialise, so every later pass
+   sees the same *cells* (a cell is one range partition, numbered ``_cell``; rows
+   keep their sorted position ``_seq``).
+2. Summarise each cell by its last row: a table with one row per cell, bounded
+   by the partition count whatever the data size.
+3. Make one pass over each cell in sort order, seeded with the last row of the
+   previous cell: a group that crosses a cell boundary continues seamlessly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgermatch.session import materialize
 
 CELL = "_cell"
+SEQ = "_seq"
 POS = "_pos"
 
 
@@ -31,21 +36,16 @@ def _cells(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
            num_partitions: int | None) -> DataFrame:
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn(CELL, F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn(CELL, F.spark_partition_id())
+              .withColumn(SEQ, F.monotonically_increasing_id()))
     return materialize(ranged)
 
 
-def _group_window(group_cols: Sequence[str]):
-    return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    right_cols = [right[c] for c in right.columns if c not in keys]
-    return left.join(right, cond, "left").select(left["*"], *right_cols)
+def _last_rows(cells: DataFrame, cols: Sequence[str]) -> dict[int, dict]:
+    """Last row (in sort order) of every non-empty cell: at most one row per partition."""
+    last = cells.groupBy(CELL).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(SEQ)).alias("r"))
+    return {row[CELL]: row["r"].asDict() for row in last.collect()}
 
 
 def with_previous(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
@@ -57,37 +57,84 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     Group columns compare null-safely, so NULL values form one group.  ``order``
     must be a total order within the group for the result to be deterministic.
     """
-    group_cols = list(group_cols)
+    group_cols, carry = list(group_cols), list(carry)
     cells = _cells(df, group_cols, order, num_partitions)
-    w = Window.partitionBy(CELL, *group_cols).orderBy(*order)
-    rows = cells.withColumn(POS, F.row_number().over(w))
-    for c in carry:
-        rows = rows.withColumn(prefix + c, F.lag(c).over(w))
+    needed = list(dict.fromkeys(group_cols + carry))
+    lasts = _last_rows(cells, needed)
+    ordered_cells = sorted(lasts)
+    # Last row of the nearest non-empty earlier cell, per cell.
+    seed = {}
+    previous = None
+    for c in ordered_cells:
+        seed[c] = previous
+        previous = lasts[c]
+
+    cell_col = CELL
+    fields = {f.name: f for f in cells.schema.fields}
+    out_schema = T.StructType(list(cells.schema.fields) + [
+        T.StructField(prefix + c, fields[c].dataType, True) for c in carry])
+
+    # Everything the scan uses is defined here, so it ships to the Python workers by
+    # value and they need nothing but pyarrow.
+    def same_group(a, b):
+        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+        return pc.or_(both_null, pc.fill_null(pc.equal(a, b), False))
+
+    def scan(batches):
+        prior = None
+        started = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if not started:
+                started = True
+                prior = seed.get(batch.column(cell_col)[0].as_py())
+            head = {}
+            for c in needed:
+                col = batch.column(c)
+                value = None if prior is None else prior[c]
+                head[c] = pa.concat_arrays([pa.array([value], type=col.type), col.slice(0, batch.num_rows - 1)])
+            same = pa.array([prior is not None] + [True] * (batch.num_rows - 1))
+            for g in group_cols:
+                same = pc.and_(same, same_group(head[g], batch.column(g)))
+            cols = list(batch.columns) + [pc.if_else(same, head[c], pa.nulls(batch.num_rows, head[c].type))
+                                          for c in carry]
+            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
+                list(batch.schema) + [pa.field(prefix + c, head[c].type) for c in carry]))
+            last = batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
+            prior = {c: last[c] for c in needed}
+
+    return cells.mapInArrow(scan, out_schema).drop(CELL, SEQ)
 
-    last = (rows.groupBy(CELL, *group_cols)
-            .agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(POS)).alias("_last")))
-    before = (last.withColumn("_before", F.lag("_last").over(_group_window(group_cols).orderBy(CELL)))
-              .drop("_last"))
 
-    first = rows.where(F.col(POS) == 1).drop(*[prefix + c for c in carry])
-    first = _null_safe_join(first, before, [CELL, *group_cols])
-    first = first.select(*[F.col(c) for c in first.columns if c != "_before"],
-                         *[F.col("_before")[c].alias(prefix + c) for c in carry])
-    rest = rows.where(F.col(POS) > 1)
-    return rest.unionByName(first).drop(CELL, POS)
+def _group_window(group_cols: Sequence[str]):
+    return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    right_cols = [right[c] for c in right.columns if c not in keys]
+    return left.join(right, cond, "left").select(left["*"], *right_cols)
 
 
 def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
               rank_col: str = "_rank", size_col: str = "_group_size",
               num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group in ``order`` and the
-    group's row count.  Ties are numbered in an arbitrary but fixed order."""
+    group's row count.  Ties are numbered in an arbitrary but fixed order.
+
+    Positions are numbered inside each (cell, group) piece; a piece's offset is the
+    number of rows of its group in earlier cells, from a table of piece counts
+    taken straight from the materialised cells."""
     group_cols = list(group_cols)
     cells = _cells(df, group_cols, order, num_partitions)
-    w = Window.partitionBy(CELL, *group_cols).orderBy(*order)
+    w = Window.partitionBy(CELL, *group_cols).orderBy(SEQ)
     rows = cells.withColumn(POS, F.row_number().over(w))
 
-    counts = rows.groupBy(CELL, *group_cols).agg(F.max(POS).alias("_cell_rows"))
+    counts = cells.groupBy(CELL, *group_cols).agg(F.count(F.lit(1)).alias("_cell_rows"))
     by_group = _group_window(group_cols).orderBy(CELL)
     offsets = (counts
                .withColumn("_offset", F.coalesce(
@@ -97,4 +144,4 @@ def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     ranked = _null_safe_join(rows, offsets, [CELL, *group_cols])
     return (ranked.withColumn(rank_col, (F.col("_offset") + F.col(POS)).cast("bigint"))
             .withColumn(size_col, F.col(size_col).cast("bigint"))
-            .drop(CELL, POS, "_offset"))
+            .drop(CELL, SEQ, POS, "_offset"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, count_where, is_status, pct, sum_where
+from ledgermatch.functions import conform, count_where, is_status, pct, status_filter, sum_where
 from ledgermatch.operators.duplicates import COPIES, sequenced
 from ledgermatch.operators.reconcile import conflict_pairs, mismatched_pairs, missing_payments, without_settlement
 from ledgermatch.operators.sequence import with_rank
@@ -165,4 +165,4 @@ def merchant_exposure(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
 def missing_payments_with_payee(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Missing-payment log rows with all log columns (the report keeps only some)."""
-    return without_settlement(tx.where(is_status("status", "SUCCESS")), pay)
+    return without_settlement(tx.where(status_filter("status", "SUCCESS")), pay)

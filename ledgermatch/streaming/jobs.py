@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermatch.functions import conform, count_where, delay_micros, delay_seconds, is_status, pct, round_seconds
+from ledgermatch.functions import (conform, count_where, delay_micros, delay_seconds, is_status, pct,
+                                   round_seconds, status_filter)
 from ledgermatch.operators import duplicates, reconcile, upsert
 from ledgermatch.plans.storage import exists, replace_partitions
 from ledgermatch.schema import CHANGE_SCHEMA, FEED_SCHEMA, PAY_SCHEMA, TXN_SCHEMA
@@ -238,8 +239,8 @@ def _joined(spark: SparkSession, folder: str, max_files: int | None, success_fai
     pay = stream_table(spark, folder, "settlements", PAY_SCHEMA, max_files).where(
         F.col("transaction_id").isNotNull())
     if success_failed:
-        tx = tx.where(is_status("status", "SUCCESS"))
-        pay = pay.where(is_status("payment_status", "FAILED"))
+        tx = tx.where(status_filter("status", "SUCCESS"))
+        pay = pay.where(status_filter("payment_status", "FAILED"))
     return tx.join(pay, "transaction_id", "inner")
 
 
