@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, delay_category, delay_micros, delay_seconds, pct, round_seconds
+from ledgermatch.functions import (conform, delay_category, delay_micros, delay_seconds, pct, round_seconds,
+                                   status_filter)
 from ledgermatch.operators.reconcile import match_inner
 from ledgermatch.operators.sequence import with_rank
 
@@ -120,3 +121,25 @@ def settlement_clock_anomalies(tx: DataFrame, pay: DataFrame) -> DataFrame:
         F.when(no_time, F.lit("No Settlement Time")).otherwise(F.lit("Settled Before Initiation")).alias("anomaly"))
     return conform(out, "transaction_id string, payment_id string, created_at timestamp_ntz, "
                         "processed_at timestamp_ntz, seconds_early double, anomaly string")
+
+
+def settlement_coverage_by_day(tx: DataFrame, pay: DataFrame, sla_s: int = 60) -> DataFrame:
+    """Per initiation date: successful log rows, how many have any settlement, how
+    many settled within ``sla_s`` seconds, and both shares.  Settlement facts are
+    aggregated per (id, initiation time) first, so no log row fans out."""
+    ok = tx.where(status_filter("status", "SUCCESS"))
+    keys = ok.where(F.col("transaction_id").isNotNull()).select("transaction_id", "created_at").distinct()
+    within = F.coalesce(delay_micros("created_at", "processed_at") <= F.lit(sla_s * 1_000_000), F.lit(False))
+    facts = (match_inner(keys, pay.select("transaction_id", "processed_at"))
+             .groupBy("transaction_id", "created_at").agg(F.max(within).alias("_fast"))
+             .select(F.col("transaction_id").alias("_tid"), F.col("created_at").alias("_at"), "_fast"))
+    cond = (F.col("transaction_id") == F.col("_tid")) & F.col("created_at").eqNullSafe(F.col("_at"))
+    rows = ok.join(facts, cond, "left")
+    agg = rows.groupBy(F.to_date("created_at").alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("successful"),
+        F.count_if(F.col("_fast").isNotNull()).alias("settled"),
+        F.count_if(F.coalesce(F.col("_fast"), F.lit(False))).alias("settled_within_sla"))
+    out = (agg.withColumn("settled_pct", pct(F.col("settled"), F.col("successful"), 2))
+           .withColumn("sla_pct", pct(F.col("settled_within_sla"), F.col("successful"), 2)))
+    return conform(out, "txn_date date, successful bigint, settled bigint, settled_within_sla bigint, "
+                        "settled_pct double, sla_pct double")

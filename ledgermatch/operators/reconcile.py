@@ -292,3 +292,14 @@ def unsettled_by_deadline(tx: DataFrame, pay: DataFrame, deadline_s: int = 3600)
            .withColumn("outcome", F.when(F.col("_matched").isNull(), F.lit(MISSING)).otherwise(F.lit("Late Settlement"))))
     return conform(out, "transaction_id string, user_id string, amount decimal(12,2), created_at timestamp_ntz, "
                         "first_processed_at timestamp_ntz, outcome string")
+
+
+def status_crosstab(tx: DataFrame, pay: DataFrame) -> DataFrame:
+    """Reconciled rows per (log status, settlement status), raw text, with a flag for
+    rows that found no settlement: which status combinations drive the labels."""
+    rows = match_left(tx, pay)
+    agg = rows.groupBy(F.col("status").alias("txn_status"), "payment_status",
+                       F.coalesce(F.col(MATCHED), F.lit(False)).alias("matched")).agg(
+        F.count(F.lit(1)).alias("record_count"), F.sum("amount").alias("total_amount_inr"))
+    return conform(agg, "txn_status string, payment_status string, matched boolean, record_count bigint, "
+                        "total_amount_inr decimal(22,2)")

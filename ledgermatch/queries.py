@@ -469,3 +469,11 @@ def stream_delay_sla_breaches(spark, root):
     out = _stream(spark, root, "stream_delay_sla_breaches",
                   lambda o, c: live.start_delay_sla_breaches(spark, root, o, c))
     return live.sla_breaches(spark, out)
+
+
+def status_crosstab(spark, root):
+    return recon.status_crosstab(_tx(spark, root), _pay(spark, root))
+
+
+def settlement_coverage_by_day(spark, root):
+    return delay.settlement_coverage_by_day(_tx(spark, root), _pay(spark, root))
