@@ -39,11 +39,13 @@ def _pay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, root: str, job: str) -> str:
-    """Output folder of ``job`` for the tables in ``root``: named after the folder and
-    a digest of its full path, so two inputs never share outputs."""
+    """Output folder of ``job`` for the tables in ``root`` in this application: named
+    after the folder, a digest of its full path and the application id, so two inputs
+    or two applications never share outputs, while repeated calls in one application
+    resume from what is already written."""
     norm = os.path.normpath(os.path.abspath(root))
     tag = f"{os.path.basename(norm) or 'ledger'}-{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
-    return os.path.join(session.output_root(spark), tag, job)
+    return os.path.join(session.output_root(spark), spark.sparkContext.applicationId, tag, job)
 
 
 # ------------------------------------------------------------------ sources and loads
