@@ -25,6 +25,23 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
+               bucket_by: Sequence[str] = (), buckets: int = 64, table: str | None = None) -> None:
+    """Re-runnable table write.  Partition folders let date filters prune files, a
+    sort within files tightens Parquet min/max statistics for the sort columns, and
+    bucketing (which needs a catalog table, ``table``) lets later joins on the
+    bucket columns skip the shuffle."""
+    if not bucket_by:
+        replace_table(df, path, partition_by, sort_by)
+        return
+    writer = df.write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format("parquet").saveAsTable(table or "ledger_" + os.path.basename(path.rstrip("/")))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` present in ``df`` (dynamic overwrite);
     other partitions are left as they are."""
