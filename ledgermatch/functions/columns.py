@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,12 @@ def round_seconds(seconds: Column | str, places: int) -> Column:
     return F.round(_col(seconds), places)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal.  Built from text, so the session and the
+    Python process time zones cannot shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Project ``df`` onto ``schema`` (``"name type, ..."``), casting each column."""
     cols = []

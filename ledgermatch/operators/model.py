@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, weekday_number
+from ledgermatch.functions import conform, ntz_literal, weekday_number
 
 CATEGORICAL = ["upi_app", "bank", "category", "city", "device_type"]
 
@@ -38,7 +38,7 @@ def failure_risk_model(tx: DataFrame, split_at: dt.datetime, reg: float = 0.01)
     """Fit on labelled rows initiated before ``split_at``; return
     ``(transaction_id, created_at, failure_probability)`` for every row with a time
     on or after it."""
-    split = F.lit(split_at).cast("timestamp_ntz")
+    split = ntz_literal(split_at)
     label = (F.when(F.col("status") == F.lit("FAILED"), F.lit(1.0))
              .when(F.col("status") == F.lit("SUCCESS"), F.lit(0.0)))
     data = _features(tx).withColumn("label", label)

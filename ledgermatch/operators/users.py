@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, count_where, is_status, pct, status_filter, sum_where
+from ledgermatch.functions import conform, count_where, is_status, ntz_literal, pct, status_filter, sum_where
 from ledgermatch.operators.duplicates import COPIES, sequenced
 from ledgermatch.operators.reconcile import conflict_pairs, mismatched_pairs, missing_payments, without_settlement
 from ledgermatch.operators.sequence import with_rank
@@ -18,7 +18,7 @@ TILES = 5
 def user_metrics(tx: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Frequency (all rows), monetary (successful money), last activity and failures
     per payer; the NULL payer is one group."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     agg = tx.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("frequency"), sum_where(is_status("status", "SUCCESS"), "amount").alias("monetary"),
         F.max("created_at").alias("last_txn_date"), count_where(is_status("status", "FAILED")).alias("failed_txns"))
