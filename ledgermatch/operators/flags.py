@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, delay_micros, is_status
 from ledgermatch.operators.duplicates import COPIES, sequenced
+from ledgermatch.operators.reconcile import salted_key
 
 HIGH_DELAY_MICROS = 60 * 1_000_000
 
@@ -29,11 +30,8 @@ def daily_anomaly_flags(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """One row per log row (repeats repeated) with every anomaly flag and their count."""
     seq = sequenced(tx)
     facts = settlement_facts(pay)
-    keyed = seq.where(F.col("transaction_id").isNotNull()).join(facts, "transaction_id", "left")
-    unkeyed = seq.where(F.col("transaction_id").isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in facts.schema.fields
-               if f.name != "transaction_id"])
-    rows = keyed.unionByName(unkeyed)
+    rows = (seq.withColumn("_key", salted_key())
+            .join(facts.withColumnRenamed("transaction_id", "_key"), "_key", "left").drop("_key"))
     has = F.coalesce(F.col("_n") > 0, F.lit(False))
     amount = F.col("amount")
     flags = {

@@ -54,19 +54,21 @@ def settlement_side(pay: DataFrame) -> DataFrame:
             .withColumn(MATCHED, F.lit(True)))
 
 
+def salted_key(col: str = "transaction_id") -> Column:
+    """Join key that spreads rows with a NULL id.
+
+    A NULL id matches nothing, but hashed as NULL every such row would land in one
+    shuffle partition.  They get a unique key instead, starting with a NUL
+    character that no real id carries, so they still match nothing while spreading
+    evenly, and the log is scanned only once."""
+    return F.coalesce(F.col(col), F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
+
+
 def match_left(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Every log row joined to every matching settlement, unmatched rows kept.
-
-    Log rows with a NULL id can match nothing.  They skip the join: hashed on a NULL
-    key they would all land in one shuffle partition.  Hot non-null ids are left to
-    adaptive skew-join splitting.
-    """
-    pay_side = settlement_side(pay)
-    keyed = tx.where(F.col("transaction_id").isNotNull()).join(pay_side, "transaction_id", "left")
-    extra = [f for f in pay_side.schema.fields if f.name != "transaction_id"]
-    unkeyed = tx.where(F.col("transaction_id").isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return keyed.unionByName(unkeyed)
+    Hot non-null ids are left to adaptive skew-join splitting."""
+    pay_side = settlement_side(pay).withColumnRenamed("transaction_id", "_key")
+    return tx.withColumn("_key", salted_key()).join(pay_side, "_key", "left").drop("_key")
 
 
 def match_inner(tx: DataFrame, pay: DataFrame) -> DataFrame:
@@ -176,9 +178,8 @@ def reconciliation_rate(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
 def without_settlement(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Log rows for which no settlement carries their id (NULL ids included)."""
-    ids = pay.where(F.col("transaction_id").isNotNull()).select("transaction_id")
-    keyed = tx.where(F.col("transaction_id").isNotNull()).join(ids, "transaction_id", "left_anti")
-    return keyed.unionByName(tx.where(F.col("transaction_id").isNull()))
+    ids = pay.where(F.col("transaction_id").isNotNull()).select(F.col("transaction_id").alias("_key"))
+    return tx.withColumn("_key", salted_key()).join(ids, "_key", "left_anti").drop("_key")
 
 
 def missing_payments(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
