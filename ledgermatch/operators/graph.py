@@ -44,8 +44,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                           .where(F.col("u") != F.col("v")).distinct())
     while True:
         nxt = materialize(_small_star(_large_star(current)))
-        changed = (nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        # One job per round: is there an edge in exactly one of the two sets?
+        diff = (nxt.withColumn("_new", F.lit(True))
+                .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        changed = diff.limit(1).count()
         current = nxt
         if changed == 0:
             break
