@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,41 +107,123 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     return cells.mapInArrow(scan, out_schema).drop(CELL, SEQ)
 
 
-def _group_window(group_cols: Sequence[str]):
-    return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    right_cols = [right[c] for c in right.columns if c not in keys]
-    return left.join(right, cond, "left").select(left["*"], *right_cols)
-
-
 def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
               rank_col: str = "_rank", size_col: str = "_group_size",
               num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group in ``order`` and the
     group's row count.  Ties are numbered in an arbitrary but fixed order.
 
-    Positions are numbered inside each (cell, group) piece; a piece's offset is the
-    number of rows of its group in earlier cells, from a table of piece counts
-    taken straight from the materialised cells."""
+    A first pass over the materialised cells summarises each cell by its row
+    count, its first and last group and the length of its last group's run (one
+    row per cell).  From that table the driver derives, for every cell, how many
+    rows of its first group precede it in earlier cells.  A second pass numbers the
+    rows of each cell in sort order, starting the first group at that offset.
+    Group sizes come from a per-group count joined back (a single number when there
+    are no groups)."""
     group_cols = list(group_cols)
     cells = _cells(df, group_cols, order, num_partitions)
-    w = Window.partitionBy(CELL, *group_cols).orderBy(SEQ)
-    rows = cells.withColumn(POS, F.row_number().over(w))
-
-    counts = cells.groupBy(CELL, *group_cols).agg(F.count(F.lit(1)).alias("_cell_rows"))
-    by_group = _group_window(group_cols).orderBy(CELL)
-    offsets = (counts
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_cell_rows").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn(size_col, F.sum("_cell_rows").over(_group_window(group_cols)))
-               .drop("_cell_rows"))
-    ranked = _null_safe_join(rows, offsets, [CELL, *group_cols])
-    return (ranked.withColumn(rank_col, (F.col("_offset") + F.col(POS)).cast("bigint"))
-            .withColumn(size_col, F.col(size_col).cast("bigint"))
-            .drop(CELL, SEQ, POS, "_offset"))
+    cell_col = CELL
+    fields = {f.name: f for f in cells.schema.fields}
+
+    def same_group(a, b):
+        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+        return pc.or_(both_null, pc.fill_null(pc.equal(a, b), False))
+
+    def starts(batch, prior):
+        """True where a row's group differs from the row before it (``prior`` is the
+        group of the row before the batch, or None at a cell start)."""
+        n = batch.num_rows
+        if not group_cols:
+            return pa.array([prior is None] + [False] * (n - 1))
+        same = pa.array([prior is not None] + [True] * (n - 1))
+        for i, g in enumerate(group_cols):
+            col = batch.column(g)
+            head = pa.concat_arrays([pa.array([None if prior is None else prior[i]], type=col.type),
+                                     col.slice(0, n - 1)])
+            same = pc.and_(same, same_group(head, col))
+        return pc.invert(same)
+
+    def summarise(batches):
+        cell, rows, run, first, last = None, 0, 0, None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            cell = batch.column(cell_col)[0].as_py()
+            new = starts(batch, last).to_pylist()
+            groups = list(zip(*[batch.column(g).to_pylist() for g in group_cols])) if group_cols else \
+                [()] * batch.num_rows
+            if first is None:
+                first = groups[0]
+            for is_new in new:
+                run = 1 if is_new else run + 1
+            rows += batch.num_rows
+            last = groups[-1]
+        if cell is not None:
+            yield pa.RecordBatch.from_pylist([{"cell": cell, "rows": rows, "last_run": run,
+                                               "single": rows == run, "first": list(first), "last": list(last)}],
+                                             schema=pa.schema([("cell", pa.int32()), ("rows", pa.int64()),
+                                                               ("last_run", pa.int64()), ("single", pa.bool_()),
+                                                               ("first", pa.list_(pa.string())),
+                                                               ("last", pa.list_(pa.string()))]))
+
+    summary_schema = T.StructType([
+        T.StructField("cell", T.IntegerType()), T.StructField("rows", T.LongType()),
+        T.StructField("last_run", T.LongType()), T.StructField("single", T.BooleanType()),
+        T.StructField("first", T.ArrayType(T.StringType())), T.StructField("last", T.ArrayType(T.StringType()))])
+    keyed = cells
+    if group_cols:
+        # Group values travel to the summary as text; equality of text is all it needs.
+        summary_input = cells.select(CELL, *[F.col(g).cast("string").alias(g) for g in group_cols])
+    else:
+        summary_input = cells.select(CELL)
+    summary = sorted((r.asDict() for r in summary_input.mapInArrow(summarise, summary_schema).collect()),
+                     key=lambda r: r["cell"])
+    # Rows of each cell's first group that lie in earlier cells.
+    offsets, carry_group, carry = {}, None, 0
+    for r in summary:
+        offset = carry if carry_group is not None and r["first"] == carry_group else 0
+        offsets[r["cell"]] = offset
+        if r["single"]:
+            carry = offset + r["rows"]
+        else:
+            carry = r["last_run"]
+        carry_group = r["last"]
+    total = sum(r["rows"] for r in summary)
+
+    text_groups = [g + "__text" for g in group_cols]
+    if group_cols:
+        keyed = cells.select("*", *[F.col(g).cast("string").alias(t) for g, t in zip(group_cols, text_groups)])
+    out_schema = T.StructType(list(keyed.schema.fields) + [T.StructField(rank_col, T.LongType(), False)])
+
+    def number(batches):
+        position, prior, started, text_prior = 0, None, False, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if not started:
+                started = True
+                position = offsets.get(batch.column(cell_col)[0].as_py(), 0)
+            new = starts(batch, prior).to_pylist()
+            ranks = []
+            for i, is_new in enumerate(new):
+                if is_new and not (i == 0 and prior is None and position > 0):
+                    position = 0
+                position += 1
+                ranks.append(position)
+            cols = list(batch.columns) + [pa.array(ranks, type=pa.int64())]
+            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(list(batch.schema) + [
+                pa.field(rank_col, pa.int64(), nullable=False)]))
+            last = batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
+            prior = tuple(last[g] for g in group_cols)
+
+    ranked = keyed.mapInArrow(number, out_schema).drop(*text_groups)
+    if group_cols:
+        sizes = cells.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_col))
+        cond = None
+        for g in group_cols:
+            c = ranked[g].eqNullSafe(sizes[g])
+            cond = c if cond is None else cond & c
+        ranked = ranked.join(sizes, cond, "left").select(ranked["*"], sizes[size_col])
+    else:
+        ranked = ranked.withColumn(size_col, F.lit(total).cast("bigint"))
+    return ranked.drop(CELL, SEQ)

@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform
+from ledgermatch.functions import conform, ntz_literal
 from ledgermatch.operators import (delay, duplicates, failures, flags, quality, reconcile, trends, upsert,
                                    users)
 from ledgermatch.plans.storage import exists, read_back, replace_partitions, replace_table, table_dir
@@ -135,8 +135,12 @@ def scheduled_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: Data
     for i in range(0, len(todo), batch_days):
         batch = todo[i:i + batch_days]
         lo, hi = batch[0], batch[-1]
-        day_tx = tx.where(F.to_date("created_at").between(F.lit(lo), F.lit(hi))
-                          & F.to_date("created_at").isin(*batch))
+        # The time range reaches the scan as pushed filters (row groups outside it are
+        # skipped); a log stored by date (``txn_date``) prunes whole partitions.
+        start = ntz_literal(dt.datetime.combine(lo, dt.time()))
+        end = ntz_literal(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()))
+        day = F.col("txn_date") if "txn_date" in tx.columns else F.to_date("created_at")
+        day_tx = tx.where((F.col("created_at") >= start) & (F.col("created_at") < end) & day.isin(*batch))
         summary = reconcile.reconciliation_summary_by_day(day_tx, pay)
         replace_partitions(summary, summary_path, ["txn_date"])
         marks = spark.createDataFrame([(d,) for d in batch], "txn_date date")
