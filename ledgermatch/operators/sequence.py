@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -123,7 +124,6 @@ def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     group_cols = list(group_cols)
     cells = _cells(df, group_cols, order, num_partitions)
     cell_col = CELL
-    fields = {f.name: f for f in cells.schema.fields}
 
     def same_group(a, b):
         both_null = pc.and_(pc.is_null(a), pc.is_null(b))
@@ -149,15 +149,14 @@ def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
             if batch.num_rows == 0:
                 continue
             cell = batch.column(cell_col)[0].as_py()
-            new = starts(batch, last).to_pylist()
-            groups = list(zip(*[batch.column(g).to_pylist() for g in group_cols])) if group_cols else \
-                [()] * batch.num_rows
+            new = starts(batch, last).to_numpy(zero_copy_only=False)
+            edge = batch.slice(0, 1).to_pylist()[0], batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
             if first is None:
-                first = groups[0]
-            for is_new in new:
-                run = 1 if is_new else run + 1
+                first = tuple(edge[0][g] for g in group_cols)
+            begins = np.flatnonzero(new)
+            run = batch.num_rows - begins[-1] if len(begins) else run + batch.num_rows
             rows += batch.num_rows
-            last = groups[-1]
+            last = tuple(edge[1][g] for g in group_cols)
         if cell is not None:
             yield pa.RecordBatch.from_pylist([{"cell": cell, "rows": rows, "last_run": run,
                                                "single": rows == run, "first": list(first), "last": list(last)}],
@@ -170,7 +169,6 @@ def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
         T.StructField("cell", T.IntegerType()), T.StructField("rows", T.LongType()),
         T.StructField("last_run", T.LongType()), T.StructField("single", T.BooleanType()),
         T.StructField("first", T.ArrayType(T.StringType())), T.StructField("last", T.ArrayType(T.StringType()))])
-    keyed = cells
     if group_cols:
         # Group values travel to the summary as text; equality of text is all it needs.
         summary_input = cells.select(CELL, *[F.col(g).cast("string").alias(g) for g in group_cols])
@@ -190,33 +188,31 @@ def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
         carry_group = r["last"]
     total = sum(r["rows"] for r in summary)
 
-    text_groups = [g + "__text" for g in group_cols]
-    if group_cols:
-        keyed = cells.select("*", *[F.col(g).cast("string").alias(t) for g, t in zip(group_cols, text_groups)])
-    out_schema = T.StructType(list(keyed.schema.fields) + [T.StructField(rank_col, T.LongType(), False)])
+    out_schema = T.StructType(list(cells.schema.fields) + [T.StructField(rank_col, T.LongType(), False)])
 
     def number(batches):
-        position, prior, started, text_prior = 0, None, False, None
+        position, prior, started = 0, None, False
         for batch in batches:
-            if batch.num_rows == 0:
+            n = batch.num_rows
+            if n == 0:
                 continue
+            new = starts(batch, prior).to_numpy(zero_copy_only=False).copy()
             if not started:
                 started = True
                 position = offsets.get(batch.column(cell_col)[0].as_py(), 0)
-            new = starts(batch, prior).to_pylist()
-            ranks = []
-            for i, is_new in enumerate(new):
-                if is_new and not (i == 0 and prior is None and position > 0):
-                    position = 0
-                position += 1
-                ranks.append(position)
+                # The cell's first group continues from earlier cells when its offset is positive.
+                new[0] = position == 0
+            idx = np.arange(n)
+            begin = np.maximum.accumulate(np.where(new, idx, -1))
+            ranks = np.where(begin >= 0, idx - begin + 1, position + idx + 1)
+            position = int(ranks[-1])
             cols = list(batch.columns) + [pa.array(ranks, type=pa.int64())]
             yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(list(batch.schema) + [
                 pa.field(rank_col, pa.int64(), nullable=False)]))
             last = batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
             prior = tuple(last[g] for g in group_cols)
 
-    ranked = keyed.mapInArrow(number, out_schema).drop(*text_groups)
+    ranked = cells.mapInArrow(number, out_schema)
     if group_cols:
         sizes = cells.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_col))
         cond = None

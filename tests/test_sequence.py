@@ -52,3 +52,16 @@ def test_global_rank_without_groups(spark):
     df = spark.range(0, 257).select((F.col("id") * 7 % 257).alias("v"))
     ranks = [r["_rank"] for r in with_rank(df, [], [F.col("v").asc()], num_partitions=6).orderBy("v").collect()]
     assert ranks == list(range(1, 258))
+
+
+def test_small_arrow_batches(spark):
+    """Runs and previous rows carry across Arrow batches inside a cell."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        test_with_previous_matches_sorted_groups(spark)
+        test_with_rank_matches_sorted_groups(spark)
+        test_global_rank_without_groups(spark)
+    finally:
+        spark.conf.set(key, before)
