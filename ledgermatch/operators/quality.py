@@ -164,3 +164,11 @@ def constraint_violations(tx: DataFrame, pay: DataFrame) -> DataFrame:
         out = out.unionByName(p)
     return conform(out, "rule string, violations bigint")
 
+
+
+def orphan_payments_by_day(tx: DataFrame, pay: DataFrame) -> DataFrame:
+    """Orphan settlements (naming an id the log lacks) per settlement date, with
+    their settled money, to chase processor records of unknown transactions."""
+    agg = orphan_payments(tx, pay).groupBy(F.to_date("processed_at").alias("processed_date")).agg(
+        F.count(F.lit(1)).alias("orphan_count"), F.sum("processed_amount").alias("orphan_amount_inr"))
+    return conform(agg, "processed_date date, orphan_count bigint, orphan_amount_inr decimal(22,2)")

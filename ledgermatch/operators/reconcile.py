@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, count_where, is_status, pct, status_filter
+from ledgermatch.functions import conform, count_where, is_status, ntz_literal, pct, status_filter
 
 # Reconciliation labels, full and short forms.
 MISSING = "Missing Payment"
@@ -304,3 +304,22 @@ def status_crosstab(tx: DataFrame, pay: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("record_count"), F.sum("amount").alias("total_amount_inr"))
     return conform(agg, "txn_status string, payment_status string, matched boolean, record_count bigint, "
                         "total_amount_inr decimal(22,2)")
+
+
+# Age bands of open payments, in whole days before the as-of time: (upper bound, label).
+AGE_BANDS = [(1, "0-1 days"), (7, "1-7 days"), (30, "7-30 days")]
+OLDEST_AGE_BAND = "30+ days"
+
+
+def missing_payment_aging(tx: DataFrame, pay: DataFrame, as_of) -> DataFrame:
+    """Missing payments by age against ``as_of``: how long money has been debited
+    without any settlement.  Rows without a time form their own NULL band."""
+    rows = without_settlement(tx.where(status_filter("status", "SUCCESS")), pay)
+    days = F.timestamp_diff("DAY", F.col("created_at"), ntz_literal(as_of))
+    band = None
+    for upper, label in AGE_BANDS:
+        band = F.when(days < upper, F.lit(label)) if band is None else band.when(days < upper, F.lit(label))
+    band = F.when(F.col("created_at").isNull(), F.lit(None)).otherwise(band.otherwise(F.lit(OLDEST_AGE_BAND)))
+    agg = rows.groupBy(band.alias("age_band")).agg(F.count(F.lit(1)).alias("missing_count"),
+                                                   F.sum("amount").alias("missing_amount_inr"))
+    return conform(agg, "age_band string, missing_count bigint, missing_amount_inr decimal(22,2)")

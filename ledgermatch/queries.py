@@ -24,8 +24,8 @@ from ledgermatch.sources.tables import read_changes, read_feed_lines, read_settl
 from ledgermatch.streaming import jobs as live
 from ledgermatch.streaming.runtime import run_available
 
-# Clock of the recency-frequency-monetary scores: just after the business span.
-RFM_AS_OF = dt.datetime(2025, 7, 1)
+# Report clock for recency scores and payment aging: just after the business span.
+AS_OF = dt.datetime(2025, 7, 1)
 # First day scored by the failure-risk model; earlier labelled rows train it.
 MODEL_SPLIT = dt.datetime(2025, 4, 1)
 
@@ -351,7 +351,7 @@ def top_failing_merchants(spark, root):
 
 
 def failure_analysis_run(spark, root):
-    return jobs.failure_analysis_run(spark, _tx(spark, root), _out(spark, root, "failure_analysis_run"), RFM_AS_OF)
+    return jobs.failure_analysis_run(spark, _tx(spark, root), _out(spark, root, "failure_analysis_run"), AS_OF)
 
 
 def failure_risk_model(spark, root):
@@ -377,15 +377,15 @@ def approx_daily_active_users(spark, root):
 
 
 def rfm_scores(spark, root):
-    return users.rfm_scores(_tx(spark, root), RFM_AS_OF)
+    return users.rfm_scores(_tx(spark, root), AS_OF)
 
 
 def rfm_segments(spark, root):
-    return users.rfm_segments(_tx(spark, root), RFM_AS_OF)
+    return users.rfm_segments(_tx(spark, root), AS_OF)
 
 
 def approx_rfm_quintile_cutoffs(spark, root):
-    return users.approx_rfm_quintile_cutoffs(_tx(spark, root), RFM_AS_OF)
+    return users.approx_rfm_quintile_cutoffs(_tx(spark, root), AS_OF)
 
 
 def cohort_retention(spark, root):
@@ -479,3 +479,11 @@ def status_crosstab(spark, root):
 
 def settlement_coverage_by_day(spark, root):
     return delay.settlement_coverage_by_day(_tx(spark, root), _pay(spark, root))
+
+
+def orphan_payments_by_day(spark, root):
+    return quality.orphan_payments_by_day(_tx(spark, root), _pay(spark, root))
+
+
+def missing_payment_aging(spark, root):
+    return recon.missing_payment_aging(_tx(spark, root), _pay(spark, root), AS_OF)
