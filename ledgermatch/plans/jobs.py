@@ -121,7 +121,7 @@ def _done_dates(spark: SparkSession, marker_path: str) -> set[dt.date]:
 
 
 def scheduled_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str,
-                                   first: dt.date, last: dt.date, batch_days: int = 31) -> DataFrame:
+                                   first: dt.date, last: dt.date, batch_days: int = 92) -> DataFrame:
     """Reconcile each business date in ``[first, last]`` and write its short-label
     summary as one partition of ``<out>/daily_summary``.
 
