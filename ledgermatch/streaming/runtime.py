@@ -49,16 +49,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, *partition_by).parquet(path))
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, how)
+
+
 class BucketedRecompute:
     """Keep every input row in bucketed state tables and, per micro-batch, recompute
-    the result of the buckets the batch touched.
-
-    ``sources`` maps a source tag to its key columns; the stream carries a ``_src``
-    column naming the source of each row.  ``compute`` receives, per source, the
-    state rows of the touched buckets and returns result rows carrying the key
-    columns ``result_key``.  Because a result bucket is a function of the state
-    of that bucket alone, replaying a batch rewrites the same content, and the final
-    table equals the batch computation over all input, whatever the arrival order.
+    the result of exactly the keys the batch touched.
+
+    ``sources`` maps a source tag to its key columns (the same key names for every
+    source); the stream carries a ``_src`` column naming the source of each row.
+    ``compute`` receives, per source, the state rows of the touched keys and returns
+    their result rows, which carry the key columns ``result_key``.  The result of a
+    key depends on that key's state alone, so the touched keys' rows are replaced
+    inside their buckets and every other row is kept.  A replayed batch rewrites
+    the same content, and the final table equals the batch computation over all
+    input, whatever the arrival order.
     """
 
     def __init__(self, state_dir: str, result_dir: str, sources: dict[str, Sequence[str]],
@@ -74,28 +84,37 @@ class BucketedRecompute:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = materialize(batch)
-        touched: set[int] = set()
-        for src, key in self.sources.items():
+        key = self.result_key
+        touched_keys = None
+        for src, src_key in self.sources.items():
             rows = (batch.where(F.col("_src") == F.lit(src)).select(*self.columns[src])
-                    .withColumn(BUCKET, bucket_of(key, self.buckets)))
+                    .withColumn(BUCKET, bucket_of(src_key, self.buckets)))
             write_batch(rows, self.state_path(src), batch_id, [BUCKET])
-            # At most ``buckets`` values reach the driver.
-            touched |= {r[0] for r in rows.select(BUCKET).distinct().collect()}
-        if not touched:
+            keys = rows.select(*[F.col(a).alias(b) for a, b in zip(src_key, key)], BUCKET)
+            touched_keys = keys if touched_keys is None else touched_keys.unionByName(keys)
+        touched_keys = materialize(touched_keys.distinct())
+        # At most ``buckets`` values reach the driver.
+        ids = sorted(r[0] for r in touched_keys.select(BUCKET).distinct().collect())
+        if not ids:
             return
-        ids = sorted(touched)
         tables = {}
-        for src in self.sources:
+        for src, src_key in self.sources.items():
             path = self.state_path(src)
             if exists(spark, path):
-                tables[src] = (spark.read.parquet(path).where(F.col(BUCKET).isin(ids))
-                               .drop(BUCKET, BATCH))
+                state = spark.read.parquet(path).where(F.col(BUCKET).isin(ids)).drop(BATCH)
+                probe = touched_keys.select(*[F.col(b).alias(a) for a, b in zip(src_key, key)], BUCKET)
+                tables[src] = _null_safe(state, probe, [*src_key, BUCKET], "left_semi").drop(BUCKET)
             else:
                 tables[src] = spark.createDataFrame([], batch.select(*self.columns[src]).schema)
-        result = self.compute(tables).withColumn(BUCKET, bucket_of(self.result_key, self.buckets))
-        # A placeholder row per touched bucket makes an emptied bucket overwrite too.
+        fresh = self.compute(tables).withColumn(BUCKET, bucket_of(key, self.buckets)).withColumn(
+            "_mark", F.lit(False))
+        if exists(spark, self.result_dir):
+            old = spark.read.parquet(self.result_dir).where(F.col(BUCKET).isin(ids) & ~F.col("_mark"))
+            kept = _null_safe(old, touched_keys, [*key, BUCKET], "left_anti")
+            fresh = kept.unionByName(fresh)
+        # A placeholder row per touched bucket makes a bucket emptied of results overwrite too.
         marks = spark.createDataFrame([(i,) for i in ids], f"{BUCKET} int").withColumn("_mark", F.lit(True))
-        out = result.withColumn("_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        out = materialize(fresh.unionByName(marks, allowMissingColumns=True))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.result_dir))
 
