@@ -91,7 +91,7 @@ def start_reconcile_with_deadline(spark: SparkSession, folder: str, out: str, ch
     ``deadline_s`` of initiation, reported ``Missing Payment`` or ``Late Settlement``.
 
     Log rows and settlements are kept in state bucketed by transaction id; each
-    micro-batch recomputes only the buckets it touched, so a settlement arriving
+    micro-batch recomputes only the transaction ids it touched, so a settlement arriving
     hours late still turns a row from missing to late, or clears it.  Readers who
     want a row only once its deadline has passed in event time filter on
     ``created_at + deadline`` against the latest event time seen."""
@@ -125,7 +125,7 @@ def start_suspected_duplicates(spark: SparkSession, folder: str, out: str, check
                                max_files: int | None = None, once: bool = True) -> StreamingQuery:
     """Live duplicate-charge flags.  A late row can flag itself and can become the
     previous row of a row already seen, so each micro-batch recomputes the flags of
-    the (payer, amount) buckets it touched from the full state of those buckets."""
+    the (payer, amount) groups it touched from the full history of those groups."""
     rows = tagged(stream_table(spark, folder, "txn_log", TXN_SCHEMA, max_files), "txn")
     return _start(rows, "suspected_duplicates", checkpoint, duplicate_recompute(out), once=once)
 
