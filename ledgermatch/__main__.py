@@ -1,6 +1,6 @@
 """Command line: run one report over a folder of ledger tables.
 
-    python -m ledgermatch REPORT ROOT [--out PATH] [--show N] [--master URL]
+    python -m ledgermatch REPORT ROOT [--out PATH] [--show N] [--master URL] [--driver-memory 8g]
 
 With ``--out`` the report is written there as Parquet (replacing what was there);
 otherwise its first rows are printed.  ``python -m ledgermatch --list`` prints the
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the report here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
+    parser.add_argument("--driver-memory", help="driver memory, e.g. 8g (local mode runs everything there)")
     parser.add_argument("--list", action="store_true", help="list the report names")
     args = parser.parse_args(argv)
     if args.list or not args.report:
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in report_names() or not args.root:
         parser.error(f"unknown report {args.report!r} or missing ROOT; see --list")
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, driver_memory=args.driver_memory)
     df = getattr(queries, args.report)(spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "ledgermatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution on and the web UI off.
+    In local mode the driver does all the work, so give it memory (``"8g"``)."""
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -26,6 +27,8 @@ def build_session(app_name: str = "ledgermatch", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
