@@ -125,7 +125,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix as whole documents with the columns of ``docs``: each appears as often as
     :func:`mix_sources` takes its words, rounded, which is at most ``MAX_REPEATS`` times.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = F.when(F.col("taken") > 0, F.round(F.try_divide("taken", "size"))).otherwise(0).cast("int")
     columns = [c for c in docs.columns if c not in MIX_COLUMNS]
     repeated = mix_sources(docs, **settings).where(copies > 0).select(*columns, F.explode(F.sequence(F.lit(1), copies)))
     return repeated.select(*columns)
