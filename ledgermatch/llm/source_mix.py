@@ -60,7 +60,8 @@ def block_schedule(spark: SparkSession, targets: dict[str | None, float], slots:
     for words in targets.values():
         reached += words
         bounds.append(reached / total if total else 1.0)
-    edges = F.split(F.lit(",".join(map(repr, bounds[:-1]))), ",").cast("array<double>")
+    # The last bound is no edge: rounding must not push a point beyond the last source.
+    edges = F.slice(F.split(F.lit(",".join(map(repr, bounds or [1.0]))), ",").cast("array<double>"), 1, max(0, len(bounds) - 1))
     point = (F.col("id") * F.lit(GOLDEN_RATIO)) % 1
     drawn = spark.range(slots if total else 0).select(
         F.col("id").alias("slot"), F.size(F.filter(edges, lambda e: e <= point)).alias("source_no"), F.expr(f"id div {CELLS}").alias("cell"))
