@@ -25,8 +25,7 @@ VALUE_COLS = ["transaction_id", "processed_amount", "payment_status", "processed
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning event per payment: ``payment_id``, ``version``, ``op`` and values."""
-    events = changes.dropDuplicates(["change_id"])
-    best = events.groupBy("payment_id").agg(F.max(F.struct(
+    best = changes.groupBy("payment_id").agg(F.max(F.struct(
         F.col("version"), F.col("changed_at"), F.col("change_id"), F.col("op"),
         *[F.col(c) for c in VALUE_COLS])).alias("w"))
     return best.select("payment_id", *[F.col("w")[c].alias(c) for c in ["version", "op", *VALUE_COLS]])

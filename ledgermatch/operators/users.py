@@ -68,11 +68,16 @@ def rfm_scores(tx: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def rfm_segments(tx: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Users and mean behaviour per segment, highest mean spend first."""
+
+    def mean(value: Column, places: int) -> Column:
+        # ``avg`` of a decimal rounds to few places itself, and would round twice.
+        return F.round(F.try_divide(F.sum(value).cast("decimal(24,2)"), F.count(value).cast("decimal(14,0)")), places)
+
     agg = rfm_scores(tx, as_of).groupBy("user_segment").agg(
         F.count(F.lit(1)).alias("user_count"),
-        F.round(F.avg(F.col("frequency").cast("decimal(20,0)")), 1).cast("double").alias("avg_transactions"),
-        F.round(F.avg("monetary"), 2).alias("avg_spend_inr"),
-        F.round(F.avg(F.col("personal_fail_rate").cast("decimal(5,2)")), 2).cast("double")
+        mean(F.col("frequency").cast("decimal(20,0)"), 1).cast("double").alias("avg_transactions"),
+        mean(F.col("monetary"), 2).alias("avg_spend_inr"),
+        mean(F.col("personal_fail_rate").cast("decimal(5,2)"), 2).cast("double")
         .alias("avg_failure_rate_pct"))
     return conform(agg, "user_segment string, user_count bigint, avg_transactions double, "
                         "avg_spend_inr decimal(16,2), avg_failure_rate_pct double").orderBy(

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions import conform, ntz_literal
 from ledgermatch.operators import (delay, duplicates, failures, flags, quality, reconcile, trends, upsert,
                                    users)
-from ledgermatch.plans.storage import exists, read_back, replace_partitions, replace_table, table_dir
+from ledgermatch.plans.storage import exists, read_back, read_files, replace_files, replace_partitions, replace_table, table_dir
 from ledgermatch.session import materialize
 from ledgermatch.sources import feed
 
@@ -47,10 +47,10 @@ def ingest_files(spark: SparkSession, lines: DataFrame, out: str, kind: str) ->
     both partitioned by file, so re-ingesting a file replaces exactly its rows."""
     valid, rejected = (feed.ingest_transactions(lines) if kind == "transactions" else feed.ingest_payments(lines))
     path = table_dir(out, kind)
-    replace_partitions(valid, path, ["file_name"])
-    replace_partitions(rejected, table_dir(out, f"{kind}_quarantine"), ["file_name"])
-    files = lines.select("file_name").distinct()
-    written = spark.read.parquet(path).join(files, "file_name", "left_semi")
+    files = lines.where(F.col("file_name").like(feed.TXN_FILES if kind == "transactions" else feed.PAY_FILES)).select("file_name").distinct()
+    replace_files(valid, files, path)
+    replace_files(rejected, files, table_dir(out, f"{kind}_quarantine"))
+    written = read_files(spark, path).join(files, "file_name", "left_semi")
     return written.select(*valid.columns)
 
 
@@ -121,17 +121,20 @@ def _done_dates(spark: SparkSession, marker_path: str) -> set[dt.date]:
 
 
 def scheduled_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str,
-                                   first: dt.date, last: dt.date, batch_days: int = 92) -> DataFrame:
+                                   first: dt.date, last: dt.date, batch_days: int = 92,
+                                   redo: Collection[dt.date] = ()) -> DataFrame:
     """Reconcile each business date in ``[first, last]`` and write its short-label
     summary as one partition of ``<out>/daily_summary``.
 
     Dates are processed in batches; after a batch's partitions are written, its
     dates are recorded in ``<out>/daily_done``.  A re-run skips recorded dates and
     redoes the rest, so a stop leaves neither gaps nor doubles (a half-written
-    batch is simply replaced).  Every settlement is eligible whatever its date."""
+    batch is simply replaced).  Dates in ``redo`` are done again even if recorded, for
+    days whose rows have changed since.  Every settlement is eligible whatever its date."""
     summary_path = table_dir(out, "daily_summary")
     done_path = table_dir(out, "daily_done")
-    todo = [d for d in _dates(first, last) if d not in _done_dates(spark, done_path)]
+    done = _done_dates(spark, done_path) - set(redo)
+    todo = [d for d in _dates(first, last) if d not in done]
     for i in range(0, len(todo), batch_days):
         batch = todo[i:i + batch_days]
         lo, hi = batch[0], batch[-1]

@@ -33,8 +33,8 @@ from ledgermatch.schema import PAY_COLUMNS, TXN_COLUMNS
 TXN_FILES = "gw_txn_%"
 PAY_FILES = "psp_settle_%"
 
-# Split on commas that are followed by an even number of double quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that ends a field; a Unicode noncharacter, which no text file holds.
+FIELD_END = "\uffff"
 # Decimal with optional thousands separators; the strict form allows at most two decimals.
 DECIMAL_TEXT = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?$"
 STRICT_DECIMAL_TEXT = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
@@ -51,16 +51,22 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
+def _raw_fields(text: Column) -> Column:
+    """Fields of a CSV line without their quotes.  Commas inside double quotes do not
+    split; a quote that is never closed reaches to the end of the line."""
+    marked = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 1, part).otherwise(F.translate(part, ",", FIELD_END)))
+    return F.split(F.array_join(marked, ""), FIELD_END, -1)
+
+
 def header_names(text: Column) -> Column:
     """Column names of a cleaned header line."""
-    return F.transform(F.split(text, SPLIT_OUTSIDE_QUOTES, -1), lambda h: F.trim(F.regexp_replace(h, '"', "")))
+    return F.transform(_raw_fields(text), F.trim)
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: commas inside double quotes do not split, quotes are
     dropped, and an empty field is NULL."""
-    raw = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
-    return F.transform(raw, lambda f: F.nullif(F.regexp_replace(f, '"', ""), F.lit("")))
+    return F.transform(_raw_fields(line), lambda f: F.nullif(f, F.lit("")))
 
 
 def parse_lines(lines: DataFrame, file_pattern: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermatch.functions import (conform, count_where, delay_micros, delay_seconds, is_status, pct,
                                    round_seconds, status_filter)
 from ledgermatch.operators import duplicates, reconcile, upsert
-from ledgermatch.plans.storage import exists, replace_partitions
+from ledgermatch.plans.storage import exists, read_files, replace_files, replace_partitions
 from ledgermatch.schema import CHANGE_SCHEMA, FEED_SCHEMA, PAY_SCHEMA, TXN_SCHEMA
 from ledgermatch.session import materialize
 from ledgermatch.sources import feed
@@ -47,8 +47,9 @@ def start_ingest_feed_files(spark: SparkSession, folder: str, out: str, checkpoi
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         valid, rejected = feed.ingest_transactions(batch)
-        replace_partitions(valid, os.path.join(out, "transactions"), ["file_name"])
-        replace_partitions(rejected, os.path.join(out, "quarantine"), ["file_name"])
+        files = batch.where(F.col("file_name").like(feed.TXN_FILES))
+        replace_files(valid, files, os.path.join(out, "transactions"))
+        replace_files(rejected, files, os.path.join(out, "quarantine"))
 
     return _start(lines, "ingest_feed_files", checkpoint, handle, once=once)
 
@@ -60,7 +61,7 @@ def ingested_transactions(spark: SparkSession, out: str) -> DataFrame:
             "created_at timestamp_ntz, device_type string, city string, file_name string, line_no int")
     if not exists(spark, path):
         return spark.createDataFrame([], cols)
-    return conform(spark.read.parquet(path), cols)
+    return conform(read_files(spark, path), cols)
 
 
 # ------------------------------------------------------------------ bucketed recomputes
@@ -273,7 +274,7 @@ def conflict_alerts(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "alerts")
     if not exists(spark, path):
         return spark.createDataFrame([], reconcile.ALERT_SCHEMA)
-    return conform(spark.read.parquet(path), reconcile.ALERT_SCHEMA)
+    return conform(spark.read.schema(reconcile.ALERT_SCHEMA).parquet(path), reconcile.ALERT_SCHEMA)
 
 
 SLA_SCHEMA = ("transaction_id string, payment_id string, user_id string, upi_app string, bank string, "
@@ -301,5 +302,5 @@ def sla_breaches(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "breaches")
     if not exists(spark, path):
         return spark.createDataFrame([], SLA_SCHEMA)
-    return conform(spark.read.parquet(path), SLA_SCHEMA)
+    return conform(spark.read.schema(SLA_SCHEMA).parquet(path), SLA_SCHEMA)
 

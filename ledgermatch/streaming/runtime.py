@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgermatch.plans.storage import exists
+from ledgermatch.plans.storage import exists, is_folder
 from ledgermatch.session import materialize
 
 BUCKET = "_bucket"
@@ -19,14 +19,14 @@ BATCH = "_batch"
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: ``<name>.parquet`` itself,
-    or the files of a ``<name>`` sub-folder as they land."""
+    """Stream the Parquet files of table ``name`` in ``folder``: the files of a folder
+    ``<name>`` or ``<name>.parquet`` as they land, or else the one file ``<name>.parquet``."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    sub = os.path.join(folder, name)
-    if os.path.isdir(sub):
-        return reader.parquet(sub)
+    for sub in (os.path.join(folder, name), os.path.join(folder, f"{name}.parquet")):
+        if is_folder(spark, sub):
+            return reader.parquet(sub)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 

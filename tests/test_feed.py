@@ -3,9 +3,14 @@ quoted commas, missing columns, time layouts, and strict quarantine."""
 
 from __future__ import annotations
 
+import tempfile
+
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+from ledgermatch.plans import jobs
+from ledgermatch.plans.storage import read_files
 from ledgermatch.sources import feed
 from ledgermatch.schema import FEED_SCHEMA
 
@@ -76,3 +81,23 @@ def test_quality_and_counts(spark):
     assert q["psp_settle_1.csv"]["has_currency"] is None
     counts = {r["tbl"]: (r["row_count"], r["rejected_count"]) for r in feed.load_counts(_lines(spark)).collect()}
     assert counts == {"transactions": (6, 1), "payments": (3, 0)}
+
+
+def test_quotes_split_in_one_pass(spark):
+    # Made-up lines: an unclosed quote, a quoted comma, and a junk line with very many quotes.
+    lines = ['T1,5.00,"Kochi', 'T1,"Kochi, Kerala",,x', 'a,' + '"b,"' * 20_000]
+    rows = spark.createDataFrame([(t,) for t in lines], "line string").select(feed.split_fields(F.col("line")).alias("f")).collect()
+    assert [r.f for r in rows] == [["T1", "5.00", "Kochi"], ["T1", "Kochi, Kerala", None, "x"], ["a", "b," * 20_000]]
+
+
+def test_redelivered_file_replaces_all_its_rows(spark):
+    # Made-up deliveries of one file: a good and a bad line, then a corrected file, then no good line.
+    header, good, bad = "transaction_id,amount,created_at", "T1,5.00,2024-01-01 10:00:00", "T2,much,2024-01-01 10:00:00"
+    out = tempfile.mkdtemp(prefix="redelivery-")
+
+    def deliver(*body):
+        rows = [(i, "gw_txn_1.csv", i, t) for i, t in enumerate([header, *body], 1)]
+        jobs.ingest_files(spark, spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string"), out, "transactions")
+        return read_files(spark, f"{out}/transactions").count(), read_files(spark, f"{out}/transactions_quarantine").count()
+
+    assert [deliver(good, bad), deliver(good), deliver(bad), deliver(good, bad)] == [(1, 1), (1, 0), (0, 1), (1, 1)]

@@ -4,6 +4,7 @@ or doubles, and written tables read back whole."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -63,3 +64,16 @@ def test_anomaly_flags_replace_single_dates(spark):
     whole = spark_rows(jobs.daily_anomaly_flags_job(spark, tx, pay, out))
     redone = spark_rows(jobs.daily_anomaly_flags_job(spark, tx, pay, out, dates=[dt.date(2024, 1, 2)]))
     assert whole == redone
+
+
+def test_schedule_survives_a_stopped_first_marker_and_redoes_dates(spark):
+    tx, pay = _tables(spark)
+    out, first, last = tempfile.mkdtemp(prefix="redo-"), dt.date(2024, 1, 1), dt.date(2024, 1, 5)
+    os.makedirs(f"{out}/daily_done/_temporary")
+    half = tx.where(F.xxhash64("transaction_id") % 2 == 0)
+    jobs.scheduled_daily_reconciliation(spark, half, pay, out, first, last)
+    redone = jobs.scheduled_daily_reconciliation(spark, tx, pay, out, first, last, redo=[first])
+    expected = {day: spark_rows(reconcile.reconciliation_summary_by_day(rows.where(F.to_date("created_at") == F.lit(day)), pay))
+                for day, rows in ((first, tx), (last, half))}
+    for day, rows in expected.items():
+        assert spark_rows(redone.where(F.col("txn_date") == F.lit(day))) == rows

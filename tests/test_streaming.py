@@ -111,3 +111,15 @@ def test_hourly_failure_rate_stream(spark, tables, split_tables):
     tx = tables[0].where(F.col("created_at").isNotNull())
     assert got.agg(F.sum("total")).first()[0] == tx.count()
     assert got.count() == tx.select(F.date_trunc("hour", "created_at"), "upi_app").distinct().count()
+
+
+def test_streams_read_a_table_kept_as_a_folder(spark, tables):
+    tx, pay, _ = tables
+    root, out = tempfile.mkdtemp(prefix="folders-"), tempfile.mkdtemp(prefix="stream-out-")
+    tx.repartition(3).write.parquet(f"{root}/txn_log.parquet")
+    pay.repartition(3).write.parquet(f"{root}/settlements.parquet")
+    run_available(live.start_status_conflict_alerts(spark, root, out, f"{out}/checkpoint"))
+    assert spark_rows(live.conflict_alerts(spark, out)) == spark_rows(reconcile.status_conflict_alerts(tx, pay))
+    # Nothing is this late: the result is empty, not an error.
+    run_available(live.start_delay_sla_breaches(spark, root, out, f"{out}/late", sla_s=10**9))
+    assert live.sla_breaches(spark, out).count() == 0
