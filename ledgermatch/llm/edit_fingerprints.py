@@ -29,6 +29,8 @@ SHINGLE = 4
 # The table of moves repeats after so many steps.
 PERIOD = 1 << 12
 BAND = 4
+# Every step is one pass over all texts at hand, so it pays to walk over many at once.
+WALK_BYTES = 3 << 20
 
 
 @lru_cache(maxsize=1)
@@ -90,8 +92,8 @@ def fingerprints(docs: DataFrame, text_cols: dict[str, str]) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, next(iter(text_cols))):
-                found = [embed([t or "" for t in part.column(c).to_pylist()]) for c in text_cols]
+            for part in slices(batch, next(iter(text_cols)), WALK_BYTES):
+                found = np.split(embed([t or "" for c in text_cols for t in part.column(c).to_pylist()]), len(text_cols))
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in others], *[pa.array([row.tobytes().hex() for row in f]) for f in found]],
                                                  [*others, *text_cols.values()])
 
