@@ -10,48 +10,44 @@ folder, which cuts the lineage and makes every round restartable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgermatch.session import materialize
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
-    sym = _symmetric(edges)
+    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = sym.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
     return (sym.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("u"), F.col("_m").alias("v")).where(F.col("u") != F.col("v")).distinct())
+            .select(F.col("v").alias("u"), F.col("_m").alias("v")).where(F.col("u") != F.col("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = oriented.groupBy("u").agg(F.min("v").alias("_m"))
     to_min = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
     self_link = low.select(F.col("u"), F.col("_m").alias("v"))
+    # Neither star makes more rows than it gets edges and nodes, so repeats are dropped once, here.
     return to_min.unionByName(self_link).where(F.col("u") != F.col("v")).distinct()
 
 
+def _digest(edges: DataFrame) -> Row:
+    """Number of edges and 128 bits that depend on all of them but not on their order."""
+    return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u", F.lit(1)))).first()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the smallest
     node of its connected set.  Rounds run until the edge set stops changing."""
     current = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
                           .where(F.col("u") != F.col("v")).distinct())
-    while True:
-        nxt = materialize(_small_star(_large_star(current)))
-        # One job per round: is there an edge in exactly one of the two sets?
-        diff = (nxt.withColumn("_new", F.lit(True))
-                .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-                .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        changed = diff.limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
+    before, after = None, _digest(current)
+    while after != before:
+        current = materialize(_small_star(_large_star(current)))
+        before, after = after, _digest(current)
     # After convergence every edge joins a node to its component's smallest node.
     links = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     roots = links.select(F.col("component").alias("node"), F.col("component"))
