@@ -55,7 +55,9 @@ def embed(texts: list[str]) -> np.ndarray:
     """Fingerprints of the texts as rows of ``SLOTS`` bytes; zeros for an empty text."""
     sizes = np.array([len(t) for t in texts], np.int64)
     order = np.argsort(-sizes, kind="stable")
-    points = np.frombuffer("".join([texts[i] for i in order]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    # The gap keeps the last characters of a text apart from the next text.
+    gap = "\0" * SHINGLE
+    points = np.frombuffer("".join([texts[i] + gap for i in order]).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = sizes[order]
     letter = (points ^ (points >> np.uint32(8))).astype(np.uint8)
     # A step shows the next few characters, since single letters would often agree by chance.
@@ -65,7 +67,7 @@ def embed(texts: list[str]) -> np.ndarray:
         shown = shown * np.uint64(1_000_003) + padded[n:n + len(points)]
     shown = (mixed(shown) >> np.uint64(56)).astype(np.uint8)
     result = np.zeros((len(texts), SLOTS), np.uint8)
-    at, end = np.cumsum(sizes) - sizes, np.cumsum(sizes)
+    at, end = np.cumsum(sizes + SHINGLE) - sizes - SHINGLE, np.cumsum(sizes + SHINGLE) - SHINGLE
     rows = np.flatnonzero(sizes)
     at, end = at[rows], end[rows]
     moves, step = _moves(), 0

@@ -107,6 +107,8 @@ def test_fingerprints_measure_edits(spark, odd, empty):
     same, edited, different, blank = edit_fingerprints.embed([text, half, other, ""])
     assert 0.3 < (same == edited).mean() < 0.7 and (same == different).mean() < 0.1 and not blank.any()
     assert (edit_fingerprints.embed(["x", text, ""])[1] == same).all()
+    short = [text[n:2 * n + 1] for n in range(80)]
+    assert all((edit_fingerprints.embed([t])[0] == row).all() for t, row in zip(short, edit_fingerprints.embed(short)))
     prints = edit_fingerprints.fingerprints(odd, {"text": "fingerprint"})
     assert prints.count() == 9 and edit_fingerprints.fingerprints(empty, {"text": "fingerprint"}).count() == 0
     small_edit = text[:len(text) * 9 // 10] + prose(8, 2000)[:len(text) // 10]
