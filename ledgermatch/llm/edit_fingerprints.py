@@ -13,6 +13,7 @@ likeness of two fingerprints is the share of slots that agree.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ PERIOD = 1 << 12
 BAND = 4
 # Every step is one pass over all texts at hand, so it pays to walk over many at once.
 WALK_BYTES = 3 << 20
+# With fewer texts left, a plain loop over each is faster than a pass over arrays.
+FEW_TEXTS = 64
 
 
 @lru_cache(maxsize=1)
@@ -38,6 +41,11 @@ def _moves() -> np.ndarray:
     return np.random.default_rng(3).integers(0, 2, (PERIOD, 256), np.uint8)
 
 
+@lru_cache(maxsize=1)
+def _move_rows() -> list[bytes]:
+    return [row.tobytes() for row in _moves()]
+
+
 @lru_cache(maxsize=4)
 def _overwrites(steps: int) -> dict[int, np.ndarray]:
     """For the steps below ``steps``, which slots are overwritten: a slot's last
@@ -51,6 +59,21 @@ def _overwrites(steps: int) -> dict[int, np.ndarray]:
     return {step: np.array(slots) for step, slots in found.items()}
 
 
+def _walk_on(found: np.ndarray, letters: bytes, shown: np.ndarray, at: int, end: int, step: int, steps: list[int], overwrites: dict[int, np.ndarray]) -> None:
+    """Finish the walk over one text.  ``steps`` are the keys of ``overwrites`` in order and a last one that is never reached."""
+    rows, coming = _move_rows(), bisect_left(steps, step)
+    while at < end:
+        if steps[coming] == step:
+            found[overwrites[step]] = shown[at]
+            coming += 1
+        # A step moves on by one character at most, so the walk can't leave the text before this many.
+        first = step % PERIOD
+        ahead = min(steps[coming] - step, end - at, PERIOD - first)
+        for row in rows[first:first + ahead]:
+            at += row[letters[at]]
+        step += ahead
+
+
 def embed(texts: list[str]) -> np.ndarray:
     """Fingerprints of the texts as rows of ``SLOTS`` bytes; zeros for an empty text."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -72,7 +95,7 @@ def embed(texts: list[str]) -> np.ndarray:
     at, end = at[rows], end[rows]
     moves, step = _moves(), 0
     overwrites = _overwrites(1 << int(4 * (sizes.max(initial=0) + 64)).bit_length())
-    while len(rows):
+    while len(rows) >= FEW_TEXTS:
         slots = overwrites.get(step)
         if slots is not None:
             result[order[rows][:, None], slots] = shown[at][:, None]
@@ -81,6 +104,9 @@ def embed(texts: list[str]) -> np.ndarray:
         walking = at < end
         if not walking.all():
             rows, at, end = rows[walking], at[walking], end[walking]
+    letters, steps = letter.tobytes(), [*sorted(overwrites), 1 << 62]
+    for row, start, stop in zip(order[rows], at.tolist(), end.tolist()):
+        _walk_on(result[row], letters, shown, start, stop, step, steps, overwrites)
     return result
 
 
