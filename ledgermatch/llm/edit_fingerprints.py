@@ -76,6 +76,11 @@ def _walk_on(found: np.ndarray, letters: bytes, shown: np.ndarray, at: int, end:
 
 def embed(texts: list[str]) -> np.ndarray:
     """Fingerprints of the texts as rows of ``SLOTS`` bytes; zeros for an empty text."""
+    place = {text: n for n, text in enumerate(dict.fromkeys(texts))}
+    return _walk_over(list(place))[[place[text] for text in texts]]
+
+
+def _walk_over(texts: list[str]) -> np.ndarray:
     sizes = np.array([len(t) for t in texts], np.int64)
     order = np.argsort(-sizes, kind="stable")
     # The gap keeps the last characters of a text apart from the next text.
