@@ -11,19 +11,19 @@ Both ignore status and payee.  The pairs are a band self-join: rows are keyed by
 (payer, amount, 300-second bucket) and one side is replicated to the neighbouring
 buckets, so each qualifying pair meets exactly once and a payer's long history is
 never joined against itself.  The suspected flags need the previous row of a
-(payer, amount) group, found with ``sequence.with_previous`` so a hot group is
-split over many tasks; exact repeated rows are counted first and expanded
-afterwards, so a group of copies never travels as many rows.
+(payer, amount) group, but only if it is recent, so a window over one 300-second
+bucket at a time finds it and a busy payer is split over many tasks; exact repeated
+rows are counted first and expanded afterwards, so a group of copies never travels
+as many rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, delay_micros, is_status
 from ledgermatch.operators.quality import TXN_SCHEMA_STR
-from ledgermatch.operators.sequence import with_previous
 from ledgermatch.schema import TXN_COLUMNS
 
 WINDOW_S = 300
@@ -33,7 +33,7 @@ ORDER_HEAD = ["created_at", "transaction_id", "status"]
 COPIES = "_copies"
 
 
-def _bucket(ts: Column, width_s: int) -> Column:
+def time_bucket(ts: Column, width_s: int) -> Column:
     micros = delay_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
     width = F.lit(width_s * 1_000_000)
     return F.call_function("div", micros - F.pmod(micros, width), width)
@@ -45,7 +45,7 @@ def duplicate_pairs(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     rows = (tx.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull()
                      & F.col("transaction_id").isNotNull() & F.col("created_at").isNotNull())
             .select("transaction_id", "user_id", "amount", "created_at",
-                    _bucket(F.col("created_at"), window_s).alias("_bucket")))
+                    time_bucket(F.col("created_at"), window_s).alias("_bucket")))
     a = rows.select(F.col("transaction_id").alias("original_txn"), "user_id", "amount",
                     F.col("created_at").alias("original_time"), "_bucket")
     b = rows.select(F.col("transaction_id").alias("duplicate_txn"), "user_id", "amount",
@@ -61,9 +61,29 @@ def duplicate_pairs(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
                    "original_time timestamp_ntz, duplicate_time timestamp_ntz, minutes_apart decimal(10,2)")
 
 
+def with_recent_previous(rows: DataFrame, carry: list[str], window_s: int) -> DataFrame:
+    """Add ``prev_ + c`` for each ``c`` in ``carry`` (``created_at`` among them): the value on the previous row
+    of the same payer and amount, for every row whose previous row is less than ``window_s`` older.
+    Other rows have NULL or an older row's values.
+
+    A row stands in the bucket of its time and once more, with the ordering columns only,
+    in the next bucket, where it can be the row before the first.  Rows without a time have
+    no recent row before them; their own hash spreads them."""
+    head = [c for c in ORDER_HEAD if c in rows.columns]
+    tail = [c for c in rows.columns if c not in GROUP + head]
+    copies = F.when(F.col("created_at").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    spread = (rows.withColumn("_bucket", F.coalesce(time_bucket(F.col("created_at"), window_s), F.xxhash64(*rows.columns)))
+              .withColumn("_later", F.explode(copies))
+              .select(*GROUP, *head, *[F.when(F.col("_later") == 0, F.col(c)).alias(c) for c in tail], "_later",
+                      F.when(F.col("_later") == 0, F.col("_bucket")).otherwise(F.col("_bucket") + 1).alias("_bucket")))
+    order = Window.partitionBy(*GROUP, "_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in head + tail])
+    return (spread.withColumns({"prev_" + c: F.lag(c).over(order) for c in carry})
+            .where("_later = 0").drop("_later", "_bucket"))
+
+
 def sequenced(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Distinct log rows in (payer, amount) groups with their copy count and the
-    previous distinct row's time, id and status.
+    time, id and status of the previous distinct row, if that is recent.
 
     Order within a group: created_at, transaction_id, status (NULLs last), then the
     remaining columns, so the order is total and every result is reproducible.
@@ -72,9 +92,7 @@ def sequenced(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     whenever ``created_at`` is known.
     """
     distinct_rows = tx.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
-    tail = [c for c in TXN_COLUMNS if c not in GROUP + ORDER_HEAD]
-    order = [F.col(c).asc_nulls_last() for c in ORDER_HEAD + tail]
-    seq = with_previous(distinct_rows, GROUP, order, carry=["created_at", "transaction_id", "status"])
+    seq = with_recent_previous(distinct_rows, ["created_at", "transaction_id", "status"], window_s)
     gap = delay_micros(F.col("prev_created_at"), F.col("created_at"))
     return (seq.withColumn("_gap", gap)
             .withColumn("_first_flagged", F.coalesce(gap < F.lit(window_s * 1_000_000), F.lit(False))))
@@ -114,11 +132,13 @@ def suspected_duplicates(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
 
 
 def suspected_duplicate_count(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
-    """Number of suspected duplicate rows, summed from copy counts without expanding."""
-    seq = sequenced(tx, window_s)
-    per_row = (F.when(F.col("_first_flagged"), F.lit(1)).otherwise(F.lit(0))
-               + F.when(F.col("created_at").isNotNull(), F.col(COPIES) - 1).otherwise(F.lit(0)))
-    return seq.agg(F.coalesce(F.sum(per_row), F.lit(0)).cast("bigint").alias("suspected_duplicates"))
+    """Number of suspected duplicate rows.  Of the rows of one instant all but the first
+    follow another at once, so a count per instant is enough."""
+    instants = tx.where(F.col("created_at").isNotNull()).groupBy(*GROUP, "created_at").agg(F.count(F.lit(1)).alias(COPIES))
+    recent = delay_micros("prev_created_at", "created_at") < F.lit(window_s * 1_000_000)
+    flagged = F.col(COPIES) - F.when(recent, F.lit(0)).otherwise(F.lit(1))
+    return with_recent_previous(instants, ["created_at"], window_s).agg(
+        F.coalesce(F.sum(flagged), F.lit(0)).cast("bigint").alias("suspected_duplicates"))
 
 
 def double_charges(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
@@ -167,8 +187,7 @@ def link_edges(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     rows = (tx.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull()
                      & F.col("transaction_id").isNotNull() & F.col("created_at").isNotNull())
             .select(*GROUP, "created_at", "transaction_id").distinct())
-    seq = with_previous(rows, GROUP, [F.col("created_at").asc(), F.col("transaction_id").asc()],
-                        carry=["created_at", "transaction_id"])
+    seq = with_recent_previous(rows, ["created_at", "transaction_id"], window_s)
     gap = delay_micros(F.col("prev_created_at"), F.col("created_at"))
     return (seq.where((gap < F.lit(window_s * 1_000_000)) & (F.col("prev_transaction_id") != F.col("transaction_id")))
             .select(F.col("prev_transaction_id").alias("src"), F.col("transaction_id").alias("dst"), *GROUP))

@@ -1,225 +1,39 @@
-"""Skew-proof ordered operations: previous row and rank within a group.
+"""Rank within a group, for groups too large for one task.
 
-A window ``partitionBy(group).orderBy(...)`` sends every row of a group to one
-task, so a single hot group (one payer, one amount) becomes one straggler that
-must hold the whole group.  These operators instead range-partition on the full
-sort key (group columns followed by the order columns), which splits a hot group
-over many tasks, and then stitch the pieces together:
-
-1. Range-partition, sort within partitions and materialise, so every later pass
-   sees the same *cells* (a cell is one range partition, numbered ``_cell``; rows
-   keep their sorted position ``_seq``).
-2. Summarise each cell by its last row: a table with one row per cell, bounded
-   by the partition count whatever the data size.
-3. Make one pass over each cell in sort order, seeded with the last row of the
-   previous cell: a group that crosses a cell boundary continues seamlessly.
+A window over a whole group sends all its rows to one task.  Here the rows are first
+range-partitioned on the full sort key, which splits a large group over many *cells*.
+A row's rank is its number inside its cell plus the rows that the group has in earlier
+cells, taken from a table of counts per group and cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgermatch.session import materialize
 
-CELL = "_cell"
-SEQ = "_seq"
-POS = "_pos"
-
-
-def _cells(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-           num_partitions: int | None) -> DataFrame:
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn(CELL, F.spark_partition_id())
-              .withColumn(SEQ, F.monotonically_increasing_id()))
-    return materialize(ranged)
-
-
-def _last_rows(cells: DataFrame, cols: Sequence[str]) -> dict[int, dict]:
-    """Last row (in sort order) of every non-empty cell: at most one row per partition."""
-    last = cells.groupBy(CELL).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(SEQ)).alias("r"))
-    return {row[CELL]: row["r"].asDict() for row in last.collect()}
-
-
-def with_previous(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                  carry: Sequence[str], prefix: str = "prev_",
-                  num_partitions: int | None = None) -> DataFrame:
-    """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the previous row of
-    the same group in ``order`` (NULL on a group's first row).
-
-    Group columns compare null-safely, so NULL values form one group.  ``order``
-    must be a total order within the group for the result to be deterministic.
-    """
-    group_cols, carry = list(group_cols), list(carry)
-    cells = _cells(df, group_cols, order, num_partitions)
-    needed = list(dict.fromkeys(group_cols + carry))
-    lasts = _last_rows(cells, needed)
-    ordered_cells = sorted(lasts)
-    # Last row of the nearest non-empty earlier cell, per cell.
-    seed = {}
-    previous = None
-    for c in ordered_cells:
-        seed[c] = previous
-        previous = lasts[c]
-
-    cell_col = CELL
-    fields = {f.name: f for f in cells.schema.fields}
-    out_schema = T.StructType(list(cells.schema.fields) + [
-        T.StructField(prefix + c, fields[c].dataType, True) for c in carry])
-
-    # Everything the scan uses is defined here, so it ships to the Python workers by
-    # value and they need nothing but pyarrow.
-    def same_group(a, b):
-        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-        return pc.or_(both_null, pc.fill_null(pc.equal(a, b), False))
-
-    def scan(batches):
-        prior = None
-        started = False
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if not started:
-                started = True
-                prior = seed.get(batch.column(cell_col)[0].as_py())
-            head = {}
-            for c in needed:
-                col = batch.column(c)
-                value = None if prior is None else prior[c]
-                head[c] = pa.concat_arrays([pa.array([value], type=col.type), col.slice(0, batch.num_rows - 1)])
-            same = pa.array([prior is not None] + [True] * (batch.num_rows - 1))
-            for g in group_cols:
-                same = pc.and_(same, same_group(head[g], batch.column(g)))
-            cols = list(batch.columns) + [pc.if_else(same, head[c], pa.nulls(batch.num_rows, head[c].type))
-                                          for c in carry]
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
-                list(batch.schema) + [pa.field(prefix + c, head[c].type) for c in carry]))
-            last = batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
-            prior = {c: last[c] for c in needed}
-
-    return cells.mapInArrow(scan, out_schema).drop(CELL, SEQ)
-
 
 def with_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
               rank_col: str = "_rank", size_col: str = "_group_size",
               num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group in ``order`` and the
-    group's row count.  Ties are numbered in an arbitrary but fixed order.
-
-    A first pass over the materialised cells summarises each cell by its row
-    count, its first and last group and the length of its last group's run (one
-    row per cell).  From that table the driver derives, for every cell, how many
-    rows of its first group precede it in earlier cells.  A second pass numbers the
-    rows of each cell in sort order, starting the first group at that offset.
-    Group sizes come from a per-group count joined back (a single number when there
-    are no groups)."""
-    group_cols = list(group_cols)
-    cells = _cells(df, group_cols, order, num_partitions)
-    cell_col = CELL
-
-    def same_group(a, b):
-        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-        return pc.or_(both_null, pc.fill_null(pc.equal(a, b), False))
-
-    def starts(batch, prior):
-        """True where a row's group differs from the row before it (``prior`` is the
-        group of the row before the batch, or None at a cell start)."""
-        n = batch.num_rows
-        if not group_cols:
-            return pa.array([prior is None] + [False] * (n - 1))
-        same = pa.array([prior is not None] + [True] * (n - 1))
-        for i, g in enumerate(group_cols):
-            col = batch.column(g)
-            head = pa.concat_arrays([pa.array([None if prior is None else prior[i]], type=col.type),
-                                     col.slice(0, n - 1)])
-            same = pc.and_(same, same_group(head, col))
-        return pc.invert(same)
-
-    def summarise(batches):
-        cell, rows, run, first, last = None, 0, 0, None, None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            cell = batch.column(cell_col)[0].as_py()
-            new = starts(batch, last).to_numpy(zero_copy_only=False)
-            edge = batch.slice(0, 1).to_pylist()[0], batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
-            if first is None:
-                first = tuple(edge[0][g] for g in group_cols)
-            begins = np.flatnonzero(new)
-            run = batch.num_rows - begins[-1] if len(begins) else run + batch.num_rows
-            rows += batch.num_rows
-            last = tuple(edge[1][g] for g in group_cols)
-        if cell is not None:
-            yield pa.RecordBatch.from_pylist([{"cell": cell, "rows": rows, "last_run": run,
-                                               "single": rows == run, "first": list(first), "last": list(last)}],
-                                             schema=pa.schema([("cell", pa.int32()), ("rows", pa.int64()),
-                                                               ("last_run", pa.int64()), ("single", pa.bool_()),
-                                                               ("first", pa.list_(pa.string())),
-                                                               ("last", pa.list_(pa.string()))]))
-
-    summary_schema = T.StructType([
-        T.StructField("cell", T.IntegerType()), T.StructField("rows", T.LongType()),
-        T.StructField("last_run", T.LongType()), T.StructField("single", T.BooleanType()),
-        T.StructField("first", T.ArrayType(T.StringType())), T.StructField("last", T.ArrayType(T.StringType()))])
-    if group_cols:
-        # Group values travel to the summary as text; equality of text is all it needs.
-        summary_input = cells.select(CELL, *[F.col(g).cast("string").alias(g) for g in group_cols])
-    else:
-        summary_input = cells.select(CELL)
-    summary = sorted((r.asDict() for r in summary_input.mapInArrow(summarise, summary_schema).collect()),
-                     key=lambda r: r["cell"])
-    # Rows of each cell's first group that lie in earlier cells.
-    offsets, carry_group, carry = {}, None, 0
-    for r in summary:
-        offset = carry if carry_group is not None and r["first"] == carry_group else 0
-        offsets[r["cell"]] = offset
-        if r["single"]:
-            carry = offset + r["rows"]
-        else:
-            carry = r["last_run"]
-        carry_group = r["last"]
-    total = sum(r["rows"] for r in summary)
-
-    out_schema = T.StructType(list(cells.schema.fields) + [T.StructField(rank_col, T.LongType(), False)])
-
-    def number(batches):
-        position, prior, started = 0, None, False
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            new = starts(batch, prior).to_numpy(zero_copy_only=False).copy()
-            if not started:
-                started = True
-                position = offsets.get(batch.column(cell_col)[0].as_py(), 0)
-                # The cell's first group continues from earlier cells when its offset is positive.
-                new[0] = position == 0
-            idx = np.arange(n)
-            begin = np.maximum.accumulate(np.where(new, idx, -1))
-            ranks = np.where(begin >= 0, idx - begin + 1, position + idx + 1)
-            position = int(ranks[-1])
-            cols = list(batch.columns) + [pa.array(ranks, type=pa.int64())]
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(list(batch.schema) + [
-                pa.field(rank_col, pa.int64(), nullable=False)]))
-            last = batch.slice(batch.num_rows - 1, 1).to_pylist()[0]
-            prior = tuple(last[g] for g in group_cols)
-
-    ranked = cells.mapInArrow(number, out_schema)
-    if group_cols:
-        sizes = cells.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_col))
-        cond = None
-        for g in group_cols:
-            c = ranked[g].eqNullSafe(sizes[g])
-            cond = c if cond is None else cond & c
-        ranked = ranked.join(sizes, cond, "left").select(ranked["*"], sizes[size_col])
-    else:
-        ranked = ranked.withColumn(size_col, F.lit(total).cast("bigint"))
-    return ranked.drop(CELL, SEQ)
+    group's row count.  NULL group values form one group; ties are numbered in
+    an arbitrary order."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
+    # Materialised, so that the counts and the ranks see the same cells.
+    cells = materialize(df.repartitionByRange(n, *keys).withColumn("_cell", F.spark_partition_id()))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (cells.groupBy(*group_cols, "_cell").agg(F.count(F.lit(1)).alias("_rows"))
+              .select(*[F.col(g).alias(f"_of_{g}") for g in group_cols], F.col("_cell").alias("_of_cell"),
+                      F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                      F.sum("_rows").over(group).alias(size_col)))
+    numbered = cells.withColumn("_number", F.row_number().over(Window.partitionBy(*group_cols, "_cell").orderBy(*order)))
+    same = reduce(Column.__and__, [numbered[g].eqNullSafe(counts[f"_of_{g}"]) for g in group_cols],
+                  numbered["_cell"] == counts["_of_cell"])
+    return numbered.join(counts, same).select(*df.columns, (F.col("_number") + F.col("_before")).alias(rank_col), size_col)

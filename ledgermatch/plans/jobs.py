@@ -162,11 +162,17 @@ def scheduled_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: Data
 def daily_anomaly_flags_job(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str,
                             dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Write per-row anomaly flags partitioned by initiation date; with ``dates``
-    only those dates are recomputed and replaced."""
+    only those dates are recomputed and replaced, from their own rows and those of the
+    minutes before, which decide whether a date's first rows are duplicates."""
     path = table_dir(out, "anomaly_flags")
+    if dates is not None:
+        dates = list(dates)
+        before = dt.timedelta(seconds=duplicates.WINDOW_S)
+        tx = tx.where((F.col("created_at") >= ntz_literal(dt.datetime.combine(min(dates), dt.time()) - before))
+                      & (F.col("created_at") < ntz_literal(dt.datetime.combine(max(dates) + dt.timedelta(days=1), dt.time()))))
     rows = flags.daily_anomaly_flags(tx, pay).withColumn("txn_date", F.to_date("created_at"))
     if dates is not None:
-        rows = rows.where(F.col("txn_date").isin(*list(dates)))
+        rows = rows.where(F.col("txn_date").isin(*dates))
         replace_partitions(rows, path, ["txn_date"])
     else:
         replace_table(rows, path, partition_by=["txn_date"])

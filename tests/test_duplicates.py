@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 
 from ledgermatch.operators import duplicates as d
 
@@ -74,3 +75,18 @@ def test_retry_bursts_follow_chains(spark):
     got = {r["transaction_id"]: (r["burst_id"], r["burst_size"]) for r in d.retry_burst_groups(tx).collect()}
     assert got == {"T1": ("T1", 4), "T2": ("T1", 4), "T3": ("T1", 4), "T4": ("T1", 4),
                    "S1": ("S1", 2), "S2": ("S1", 2)}
+
+
+def test_flags_match_sorted_groups(spark):
+    """A busy payer, unknown payers and amounts, ties and times on both sides of every edge."""
+    rng = random.Random(3)
+    rows = [_at(rng.choice([0, 1, 150, 299.999999, 300, 450]) + 300 * rng.randint(0, 12), f"T{i:03d}",
+                user="U1" if i % 2 else rng.choice(["U2", None]), amount=rng.choice(["1.00", "2.00", None])) for i in range(300)]
+    expected = []
+    for key in {(r["user_id"], r["amount"]) for r in rows}:
+        group = sorted((r for r in rows if (r["user_id"], r["amount"]) == key), key=lambda r: (r["created_at"], r["transaction_id"]))
+        expected += [(b["transaction_id"], a["created_at"]) for a, b in itertools.pairwise(group)
+                     if b["created_at"] - a["created_at"] < dt.timedelta(seconds=300)]
+    tx = txn_frame(spark, rows)
+    assert sorted((r["transaction_id"], r["prev_txn_time"]) for r in d.suspected_duplicates(tx).collect()) == sorted(expected)
+    assert d.suspected_duplicate_count(tx).first()[0] == len(expected)

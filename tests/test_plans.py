@@ -36,7 +36,8 @@ def test_duplicate_pairs_is_an_equi_join(spark, root):
 
 @pytest.mark.parametrize("name", ["reconcile", "reconciliation_summary", "failure_rate_by_hour", "daily_trend",
                                   "monthly_kpis", "settlement_upsert", "delay_percentiles_by_app",
-                                  "cohort_retention", "dataset_overview"])
+                                  "cohort_retention", "dataset_overview", "suspected_duplicates", "suspected_duplicate_count",
+                                  "idempotency_filter", "rfm_scores", "user_anomaly_profile"])
 def test_no_python_in_hot_path(spark, root, name):
     plan = _plan(getattr(q, name)(spark, root))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+    assert not any(node in plan for node in ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInArrow", "MapInPandas"])

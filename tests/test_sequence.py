@@ -1,4 +1,4 @@
-"""The skew-proof ordered operators agree with a plain per-group sort, including
+"""Ranks agree with a plain per-group sort, including
 a dominant group, NULL group keys and ties."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.sequence import with_previous, with_rank
+from ledgermatch.operators.sequence import with_rank
 
 
 def _rows(seed: int = 3):
@@ -20,21 +20,6 @@ def _rows(seed: int = 3):
     return rows
 
 
-def test_with_previous_matches_sorted_groups(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, "g string, t int, id int")
-    got = {r["id"]: r["prev_id"] for r in with_previous(
-        df, ["g"], [F.col("t").asc(), F.col("id").asc()], carry=["id"], num_partitions=7).collect()}
-    expected = {}
-    for g in {r[0] for r in rows}:
-        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
-        prev = None
-        for r in ordered:
-            expected[r[2]] = prev
-            prev = r[2]
-    assert got == expected
-
-
 def test_with_rank_matches_sorted_groups(spark):
     rows = _rows(5)
     df = spark.createDataFrame(rows, "g string, t int, id int")
@@ -52,16 +37,3 @@ def test_global_rank_without_groups(spark):
     df = spark.range(0, 257).select((F.col("id") * 7 % 257).alias("v"))
     ranks = [r["_rank"] for r in with_rank(df, [], [F.col("v").asc()], num_partitions=6).orderBy("v").collect()]
     assert ranks == list(range(1, 258))
-
-
-def test_small_arrow_batches(spark):
-    """Runs and previous rows carry across Arrow batches inside a cell."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "7")
-    try:
-        test_with_previous_matches_sorted_groups(spark)
-        test_with_rank_matches_sorted_groups(spark)
-        test_global_rank_without_groups(spark)
-    finally:
-        spark.conf.set(key, before)
