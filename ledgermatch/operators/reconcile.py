@@ -155,6 +155,19 @@ def reconciliation_summary_by_day(tx: DataFrame, pay: DataFrame) -> DataFrame:
                    "total_amount_inr decimal(22,2)")
 
 
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Dates and labels whose figures differ between two results of
+    :func:`reconciliation_summary_by_day`, with both figures.  A missing pair counts 0 rows."""
+    sides = [df.select("txn_date", "reconciliation_status", F.col("record_count").alias(f"{side}_count"),
+                       F.col("total_amount_inr").alias(f"{side}_amount_inr")) for side, df in (("old", old), ("new", new))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("txn_date", "reconciliation_status").agg(
+        *[F.coalesce(F.sum(f"{side}_count"), F.lit(0)).alias(f"{side}_count") for side in ("old", "new")],
+        *[F.sum(f"{side}_amount_inr").alias(f"{side}_amount_inr") for side in ("old", "new")])
+    same = (F.col("old_count") == F.col("new_count")) & F.col("old_amount_inr").eqNullSafe(F.col("new_amount_inr"))
+    return conform(both.where(~same), "txn_date date, reconciliation_status string, old_count bigint, new_count bigint, "
+                                      "old_amount_inr decimal(22,2), new_amount_inr decimal(22,2)")
+
+
 def reconciliation_summary_by_app_bank(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Short-label counts and money per payer app and bank."""
     return conform(_summary(labelled(tx, pay, short=True), ["upi_app", "bank", "reconciliation_status"]),

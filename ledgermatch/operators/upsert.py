@@ -14,7 +14,7 @@ maximum per task, and no window sorts its history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform
@@ -41,3 +41,22 @@ def apply_changes(settlements: DataFrame, changes: DataFrame) -> DataFrame:
     out = merged.where(~changed | (F.col("_op") != F.lit("DELETE"))).select(
         "payment_id", *[F.when(changed, F.col("_new_" + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLS])
     return conform(out, PAY_SCHEMA_STR)
+
+
+def settlement_history(settlements: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of a payment that ever held, with the time span in which it did.
+
+    The settlement table holds version 0, valid from the start.  A version ends when any
+    newer one is committed; one that was committed after a newer one never held.  A DELETE
+    ends the version before it and has no row.  Versions with an open end are the result
+    of :func:`apply_changes`."""
+    base = settlements.select("payment_id", *VALUE_COLS, F.lit(0).alias("version"))
+    events = (changes.where("version > 0").dropDuplicates(["change_id"])
+              .select("payment_id", *VALUE_COLS, "version", "op", "change_id", F.col("changed_at").alias("valid_from")))
+    newer = (Window.partitionBy("payment_id").orderBy(F.desc("version"), F.desc("valid_from"), F.desc("change_id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    versions = base.unionByName(events, allowMissingColumns=True).withColumn("valid_to", F.min("valid_from").over(newer))
+    held = F.col("valid_to").isNull() | F.col("valid_from").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    return conform(versions.where(held & (F.col("op").isNull() | (F.col("op") != "DELETE"))),
+                   "payment_id string, version int, transaction_id string, processed_amount decimal(12,2), payment_status string, "
+                   "processed_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz")

@@ -9,7 +9,11 @@
 * ``daily_anomaly_flags_job``: per-row flags partitioned by date.
 * ``status_conflict_alert_feed``: append-only alert table without repeats.
 * ``save_log_table``: the log laid out by transaction date.
-* ``settlement_upsert_job``: merge the change feed into the current settlement table.
+* ``settlement_upsert``: merge the change feed into the current settlement table.
+* ``settlement_history``: all versions of every settlement with their validity.
+* ``restate_daily_reconciliation``: redo the days whose outcomes late changes alter.
+* ``reconcile_delivered_files``: from delivered exports to outcomes per file.
+* ``load_inferred``: load files of unknown layout under the types found.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from ledgermatch.functions import conform, ntz_literal
 from ledgermatch.operators import (delay, duplicates, failures, flags, quality, reconcile, trends, upsert,
                                    users)
 from ledgermatch.plans.storage import exists, read_back, read_files, replace_files, replace_partitions, replace_table, table_dir
+from ledgermatch.schema import PAY_COLUMNS
 from ledgermatch.session import materialize
 from ledgermatch.sources import feed
 
@@ -207,8 +212,7 @@ def save_log_table(spark: SparkSession, tx: DataFrame, out: str) -> DataFrame:
     return read_back(spark, path, rows.columns)
 
 
-def settlement_upsert_job(spark: SparkSession, settlements: DataFrame, changes: DataFrame,
-                          out: str) -> DataFrame:
+def settlement_upsert(spark: SparkSession, settlements: DataFrame, changes: DataFrame, out: str) -> DataFrame:
     """Merge the change feed into ``<out>/current_settlements``.
 
     The current table is rebuilt from the base table and the full feed, which is
@@ -219,3 +223,48 @@ def settlement_upsert_job(spark: SparkSession, settlements: DataFrame, changes:
     current = upsert.apply_changes(settlements, changes)
     replace_table(current, path)
     return read_back(spark, path, current.columns)
+
+
+def settlement_history(spark: SparkSession, settlements: DataFrame, changes: DataFrame, out: str) -> DataFrame:
+    """Write every version of every settlement to ``<out>/settlement_history``.  It is rebuilt
+    from the whole feed, so the same feed gives the same versions."""
+    path = table_dir(out, "settlement_history")
+    history = upsert.settlement_history(settlements, changes)
+    replace_table(history, path)
+    return read_back(spark, path, history.columns)
+
+
+def restate_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: DataFrame, changes: DataFrame, out: str) -> DataFrame:
+    """Apply late processor changes to the stored daily summary ``<out>/restated_summary`` and
+    report the dates and labels whose figures they change.
+
+    Only dates whose stored figures are out of date are replaced, so a re-run replaces none."""
+    path = table_dir(out, "restated_summary")
+    old = materialize(reconcile.reconciliation_summary_by_day(tx, pay))
+    new = materialize(reconcile.reconciliation_summary_by_day(tx, upsert.apply_changes(pay, changes)))
+    if not exists(spark, path):
+        replace_table(old, path, partition_by=["txn_date"])
+    stored = spark.read.schema(old.schema).parquet(path)
+    stale = materialize(reconcile.summary_changes(stored, new).select(F.col("txn_date").alias("stale")).distinct())
+    replace_partitions(new.join(stale, F.col("txn_date").eqNullSafe(F.col("stale")), "left_semi"), path, ["txn_date"])
+    return reconcile.summary_changes(old, new)
+
+
+def reconcile_delivered_files(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Ingest both kinds of delivered files, write the labelled rows to
+    ``<out>/reconciled_deliveries`` and return the outcomes of each transaction file.
+    A settlement may settle a transaction of any file."""
+    tx, pay = (ingest_files(spark, lines, out, kind) for kind in ("transactions", "payments"))
+    path = table_dir(out, "reconciled_deliveries")
+    replace_table(reconcile.labelled(tx, pay.select(*PAY_COLUMNS), short=True).drop(reconcile.MATCHED), path)
+    outcomes = spark.read.parquet(path).groupBy("file_name", "reconciliation_status").agg(
+        F.count(F.lit(1)).alias("record_count"), F.sum("amount").alias("total_amount_inr"))
+    return conform(outcomes, "file_name string, reconciliation_status string, record_count bigint, total_amount_inr decimal(22,2)")
+
+
+def load_inferred(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Find the type of every column of every delivered file, load the fields under these
+    types into ``<out>/inferred_fields``, and return the types."""
+    types = materialize(feed.inferred_types(lines))
+    replace_table(feed.typed_fields(lines, types), table_dir(out, "inferred_fields"))
+    return types

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch import session
-from ledgermatch.operators import (delay, duplicates, failures, flags, model, quality, reports, sampling,
+from ledgermatch.operators import (delay, duplicates, failures, flags, model, quality, recovery, reports, sampling,
                                    trends, upsert, users)
 from ledgermatch.operators import reconcile as recon
 from ledgermatch.plans import jobs
@@ -217,12 +217,40 @@ def multi_settlement_transactions(spark, root):
 
 
 def settlement_upsert(spark, root):
-    return upsert.apply_changes(_pay(spark, root), read_changes(spark, root))
+    return jobs.settlement_upsert(spark, _pay(spark, root), read_changes(spark, root), _out(spark, root, "settlement_upsert"))
 
 
-def settlement_upsert_job(spark, root):
-    return jobs.settlement_upsert_job(spark, _pay(spark, root), read_changes(spark, root),
-                                      _out(spark, root, "settlement_upsert"))
+def settlement_history(spark, root):
+    return jobs.settlement_history(spark, _pay(spark, root), read_changes(spark, root), _out(spark, root, "settlement_history"))
+
+
+def restate_daily_reconciliation(spark, root):
+    return jobs.restate_daily_reconciliation(spark, _tx(spark, root), _pay(spark, root), read_changes(spark, root),
+                                             _out(spark, root, "restate_daily_reconciliation"))
+
+
+def reconcile_delivered_files(spark, root):
+    return jobs.reconcile_delivered_files(spark, read_feed_lines(spark, root), _out(spark, root, "reconcile_delivered_files"))
+
+
+def load_inferred(spark, root):
+    return jobs.load_inferred(spark, read_feed_lines(spark, root), _out(spark, root, "load_inferred"))
+
+
+def failed_payment_recovery(spark, root):
+    return recovery.failed_payment_recovery(_tx(spark, root))
+
+
+def retries_by_delay(spark, root):
+    return recovery.retries_by_delay(_tx(spark, root), _pay(spark, root))
+
+
+def match_unlinked_settlements(spark, root):
+    return recovery.match_unlinked_settlements(_tx(spark, root), _pay(spark, root))
+
+
+def ledger_balance(spark, root):
+    return recovery.ledger_balance(_tx(spark, root), _pay(spark, root))
 
 
 def reconcile_after_changes(spark, root):

@@ -38,6 +38,9 @@ FIELD_END = "\uffff"
 # Decimal with optional thousands separators; the strict form allows at most two decimals.
 DECIMAL_TEXT = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?$"
 STRICT_DECIMAL_TEXT = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
+# What a column must hold throughout to be read as a whole or a decimal number.
+WHOLE_NUMBER = r"^-?[0-9]{1,18}\z"
+DECIMAL_NUMBER = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 # Accepted time layouts: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, dd/MM/yyyy HH:mm:ss.
 ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 SPACE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -224,3 +227,38 @@ def load_counts(lines: DataFrame) -> DataFrame:
     out = counts(parse_lines(lines, TXN_FILES), "transactions").unionByName(
         counts(parse_lines(lines, PAY_FILES), "payments"))
     return conform(out, "tbl string, row_count bigint, rejected_count bigint")
+
+
+def fields_by_column(lines: DataFrame) -> DataFrame:
+    """Every field of every data line that fits its file's header: ``file_name``, ``line_no``,
+    ``position`` (from 1) and ``value``."""
+    return (parse_lines(lines, "%").where("_count_ok").select("file_name", "line_no", F.posexplode("fields").alias("position", "value"))
+            .withColumn("position", F.col("position") + 1))
+
+
+def inferred_types(lines: DataFrame) -> DataFrame:
+    """The type that all values of a column read as, for each column of each delivered file:
+    ``bigint``, ``decimal``, ``timestamp`` or else ``string``.  All lines are read, so one
+    unreadable value anywhere makes a column ``string``; so does having no values."""
+    columns = (lines.where("line_no = 1").select("file_name", F.posexplode(header_names(clean_line(F.col("line")))).alias("position", "column_name"))
+               .withColumn("position", F.col("position") + 1))
+    value = F.col("value")
+    reads_as = {"bigint": value.rlike(WHOLE_NUMBER), "decimal": value.rlike(DECIMAL_NUMBER), "timestamp": read_time(value).isNotNull()}
+    stats = fields_by_column(lines).where(value.isNotNull()).groupBy("file_name", "position").agg(
+        F.count("value").alias("value_count"), *[F.every(test).alias(f"_{name}") for name, test in reads_as.items()])
+    found = F.coalesce(*[F.when(F.col(f"_{name}"), F.lit(name)) for name in reads_as], F.lit("string"))
+    return conform(columns.join(stats, ["file_name", "position"], "left")
+                   .withColumns({"value_count": F.coalesce("value_count", F.lit(0)), "inferred_type": found}),
+                   "file_name string, position int, column_name string, value_count bigint, inferred_type string")
+
+
+def typed_fields(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """All fields under the types found: each value as text and in the column of its type.
+
+    One row per field, so files of any layout share the table."""
+    value, kind = F.col("value"), F.col("inferred_type")
+    return fields_by_column(lines).join(types.drop("value_count"), ["file_name", "position"]).select(
+        "file_name", "line_no", "position", "column_name", "inferred_type", "value",
+        F.when(kind == "bigint", value.try_cast("bigint")).alias("bigint_value"),
+        F.when(kind == "decimal", F.regexp_replace(value, ",", "").try_cast("decimal(38,6)")).alias("decimal_value"),
+        F.when(kind == "timestamp", read_time(value)).alias("timestamp_value"))
