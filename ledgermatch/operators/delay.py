@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import (conform, delay_category, delay_micros, delay_seconds, pct, round_seconds,
                                    status_filter)
-from ledgermatch.operators.reconcile import match_inner
+from ledgermatch.operators.reconcile import TIES, match_inner
 from ledgermatch.operators.sequence import with_rank
 
 
@@ -34,7 +34,7 @@ def processing_delays(tx: DataFrame, pay: DataFrame, moderate_s: float = 30, hig
     out = conform(rows, "transaction_id string, user_id string, amount decimal(12,2), created_at timestamp_ntz, "
                         "processed_at timestamp_ntz, processing_seconds decimal(20,2), delay_category string, "
                         "upi_app string, bank string")
-    return out.orderBy(F.col("processing_seconds").desc_nulls_first()) if ordered else out
+    return out.orderBy(F.col("processing_seconds").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
 def processing_time_by(tx: DataFrame, pay: DataFrame, dim: str) -> DataFrame:

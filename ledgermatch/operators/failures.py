@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import (amount_band, amount_band_floor, conform, count_where, is_status, pct,
                                    status_filter, sum_where, time_segment, weekday_name, weekday_number)
+from ledgermatch.operators.reconcile import TIES
 
 
 
@@ -36,13 +37,13 @@ def failed_transactions(tx: DataFrame, ordered: bool = True) -> DataFrame:
         F.hour("created_at").alias("failure_hour")),
         "transaction_id string, user_id string, amount decimal(12,2), upi_app string, bank string, "
         "city string, created_at timestamp_ntz, failure_hour int")
-    return out.orderBy(F.col("created_at").asc_nulls_last()) if ordered else out
+    return out.orderBy(F.col("created_at").asc_nulls_last(), *TIES) if ordered else out
 
 
 def high_value_failures(tx: DataFrame, threshold: int = 10000, ordered: bool = True) -> DataFrame:
     """Failed rows above ``threshold`` rupees, largest first."""
     out = failed_transactions(tx.where(F.col("amount") > F.lit(threshold)), ordered=False)
-    return out.orderBy(F.col("amount").desc_nulls_first()) if ordered else out
+    return out.orderBy(F.col("amount").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
 def failure_rate_overall(tx: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, count_where, is_status, ntz_literal, pct, status_filter
+from ledgermatch.functions import conform, count_where, is_status, ntz_literal, pct, status_filter, sum_where
 
 # Reconciliation labels, full and short forms.
 MISSING = "Missing Payment"
@@ -41,6 +41,9 @@ ALERT_LEVEL = "CRITICAL: Status Conflict"
 
 MATCHED = "_matched"
 
+# Sorted by these last, rows that tie in a report's own order spread over many tasks.
+TIES = ["transaction_id", "user_id"]
+
 RECONCILE_SCHEMA = (
     "transaction_id string, user_id string, txn_amount decimal(12,2), processed_amount decimal(12,2), "
     "variance decimal(13,2), txn_status string, payment_status string, upi_app string, bank string, "
@@ -114,7 +117,7 @@ def reconcile(tx: DataFrame, pay: DataFrame, ordered: bool = True, short: bool =
         "processed_at", "reconciliation_status")
     out = conform(rows, RECONCILE_SCHEMA)
     if ordered:
-        out = out.orderBy(F.col("reconciliation_status").asc_nulls_last(), F.col("created_at").asc_nulls_last())
+        out = out.orderBy(F.col("reconciliation_status").asc_nulls_last(), F.col("created_at").asc_nulls_last(), *TIES)
     return out
 
 
@@ -202,7 +205,7 @@ def missing_payments(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> Dat
                               "upi_app", "bank", "created_at", F.lit(MISSING).alias("issue_type")),
                   "transaction_id string, user_id string, amount decimal(12,2), txn_status string, "
                   "upi_app string, bank string, created_at timestamp_ntz, issue_type string")
-    return out.orderBy(F.col("amount").desc_nulls_first()) if ordered else out
+    return out.orderBy(F.col("amount").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
 def missing_payment_count(tx: DataFrame, pay: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def amount_mismatches(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> Da
         "transaction_id string, user_id string, transaction_amount decimal(12,2), "
         "processed_amount decimal(12,2), variance decimal(13,2), txn_status string, payment_status string, "
         "upi_app string, bank string, created_at timestamp_ntz")
-    return out.orderBy(F.abs("variance").desc_nulls_first()) if ordered else out
+    return out.orderBy(F.abs("variance").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
 def mismatch_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
@@ -235,6 +238,19 @@ def mismatch_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
         F.sum(F.abs("variance")).cast("decimal(23,2)").alias("total_variance_inr"))
 
 
+def issues_by(tx: DataFrame, pay: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows and money of missing payments, amount mismatches and status conflicts per value
+    of ``keys``, all from one join of log and settlements."""
+    success = is_status("status", "SUCCESS")
+    variance = F.abs(F.col("amount") - F.col("processed_amount"))
+    issues = {"missing_payments": (F.col(MATCHED).isNull() & success, F.col("amount")),
+              "amount_mismatches": (variance != 0, variance),
+              "status_conflicts": (success & is_status("payment_status", "FAILED"), F.col("amount"))}
+    return match_left(tx, pay).groupBy(*keys).agg(
+        *[count_where(test).alias(name) for name, (test, _) in issues.items()],
+        *[sum_where(test, money).alias(f"{name}_inr") for name, (test, money) in issues.items()])
+
+
 def conflict_pairs(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Pairs where the log says SUCCESS and the settlement FAILED (exact text)."""
     return match_inner(tx.where(status_filter("status", "SUCCESS")),
@@ -249,7 +265,7 @@ def status_conflicts(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> Dat
         "transaction_id string, user_id string, amount decimal(12,2), txn_status string, "
         "payment_status string, upi_app string, bank string, created_at timestamp_ntz, "
         "processed_at timestamp_ntz, alert_level string")
-    return out.orderBy(F.col("amount").desc_nulls_first()) if ordered else out
+    return out.orderBy(F.col("amount").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
 ALERT_SCHEMA = ("transaction_id string, payment_id string, user_id string, amount decimal(12,2), "

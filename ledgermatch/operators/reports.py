@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, count_where, is_status, pct, sum_where
-from ledgermatch.operators.duplicates import suspected_duplicates
-from ledgermatch.operators.reconcile import conflict_pairs, mismatched_pairs, missing_payments
+from ledgermatch.operators.duplicates import duplicate_exposure_by_app
+from ledgermatch.operators.reconcile import issues_by
 
 
 def dataset_overview(tx: DataFrame) -> DataFrame:
@@ -34,19 +34,16 @@ def dataset_overview(tx: DataFrame) -> DataFrame:
 def exposure_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Count and money per issue type, plus a total that counts every issue but only
     sums the missing and mismatched money (the others are not money lost)."""
-    def issue(name: str, df: DataFrame, money) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("issue_count"), F.sum(money).alias("exposure_inr")).select(
-            F.lit(name).alias("issue"), "issue_count", F.col("exposure_inr").cast("decimal(23,2)"))
+    repeats = duplicate_exposure_by_app(tx).agg(F.coalesce(F.sum("flagged"), F.lit(0)).alias("suspected_duplicates"),
+                                                F.sum("flagged_amount_inr").alias("suspected_duplicates_inr"))
 
-    parts = [
-        issue("Missing Payments", missing_payments(tx, pay, ordered=False), F.col("amount")),
-        issue("Amount Mismatches", mismatched_pairs(tx, pay), F.abs("variance")),
-        issue("Status Conflicts", conflict_pairs(tx, pay), F.col("amount")),
-        issue("Suspected Duplicates", suspected_duplicates(tx), F.col("amount")),
-    ]
-    four = parts[0]
-    for p in parts[1:]:
-        four = four.unionByName(p)
+    def rows(figures: DataFrame, *names: str) -> DataFrame:
+        entries = [F.struct(F.lit(n).alias("issue"), F.col(c := n.lower().replace(" ", "_")).alias("issue_count"),
+                            F.col(f"{c}_inr").cast("decimal(23,2)").alias("exposure_inr")) for n in names]
+        return figures.select(F.inline(F.array(*entries)))
+
+    four = (rows(issues_by(tx, pay), "Missing Payments", "Amount Mismatches", "Status Conflicts")
+            .unionByName(rows(repeats, "Suspected Duplicates")))
     money = F.when(F.col("issue").isin("Missing Payments", "Amount Mismatches"),
                    F.coalesce(F.col("exposure_inr"), F.lit(0)))
     total = four.agg(F.sum("issue_count").alias("issue_count"), F.sum(money).alias("exposure_inr")).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, count_where, is_status, pct, sum_where
-from ledgermatch.operators.reconcile import conflict_pairs, mismatched_pairs, missing_payments
+from ledgermatch.operators.reconcile import issues_by
 
 
 
@@ -64,16 +64,7 @@ def monthly_kpis(tx: DataFrame, pay: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), count_where(is_status("status", "FAILED")).alias("failed"),
         sum_where(is_status("status", "SUCCESS"), "amount").alias("successful_volume_inr"),
         F.count_distinct("user_id").alias("distinct_users"))
-    issues = (missing_payments(tx, pay, ordered=False).select(_month().alias("txn_month"),
-                                                              F.lit(1).alias("m"), F.lit(0).alias("a"),
-                                                              F.lit(0).alias("c"))
-              .unionByName(mismatched_pairs(tx, pay).select(_month().alias("txn_month"), F.lit(0).alias("m"),
-                                                            F.lit(1).alias("a"), F.lit(0).alias("c")))
-              .unionByName(conflict_pairs(tx, pay).select(_month().alias("txn_month"), F.lit(0).alias("m"),
-                                                          F.lit(0).alias("a"), F.lit(1).alias("c")))
-              .groupBy("txn_month").agg(F.sum("m").alias("missing_payments"),
-                                        F.sum("a").alias("amount_mismatches"),
-                                        F.sum("c").alias("status_conflicts")))
+    issues = issues_by(tx, pay, _month().alias("txn_month"))
     joined = base.join(issues, base["txn_month"].eqNullSafe(issues["txn_month"]), "left").select(
         base["*"], *[F.coalesce(issues[c], F.lit(0)).alias(c)
                      for c in ["missing_payments", "amount_mismatches", "status_conflicts"]])

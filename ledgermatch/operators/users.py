@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, count_where, is_status, ntz_literal, pct, status_filter, sum_where
 from ledgermatch.operators.duplicates import COPIES, sequenced
-from ledgermatch.operators.reconcile import conflict_pairs, mismatched_pairs, missing_payments, without_settlement
+from ledgermatch.operators.reconcile import issues_by
 from ledgermatch.operators.sequence import with_rank
 
 TILES = 5
@@ -137,17 +137,14 @@ def user_anomaly_profile(tx: DataFrame, pay: DataFrame) -> DataFrame:
     so no report is joined row by row."""
     base = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions"),
                                      count_where(is_status("status", "FAILED")).alias("failed"))
-    missing = (missing_payments(tx, pay, ordered=False).groupBy("user_id")
-               .agg(F.count(F.lit(1)).alias("missing_payments")))
-    mism = mismatched_pairs(tx, pay).groupBy("user_id").agg(F.count(F.lit(1)).alias("amount_mismatches"))
-    conf = conflict_pairs(tx, pay).groupBy("user_id").agg(F.count(F.lit(1)).alias("status_conflicts"))
+    issues = issues_by(tx, pay, "user_id").drop("missing_payments_inr", "amount_mismatches_inr", "status_conflicts_inr")
     seq = sequenced(tx)
     flagged = (F.when(F.col("_first_flagged"), F.lit(1)).otherwise(F.lit(0))
                + F.when(F.col("created_at").isNotNull(), F.col(COPIES) - 1).otherwise(F.lit(0)))
     dups = seq.groupBy("user_id").agg(F.sum(flagged).alias("suspected_duplicates"))
     counts = ["transactions", "failed", "missing_payments", "amount_mismatches", "status_conflicts",
               "suspected_duplicates"]
-    out = _profile([base, missing, mism, conf, dups], "user_id", counts, [])
+    out = _profile([base, issues, dups], "user_id", counts, [])
     return conform(out, "user_id string, transactions bigint, failed bigint, missing_payments bigint, "
                         "amount_mismatches bigint, status_conflicts bigint, suspected_duplicates bigint")
 
@@ -156,18 +153,11 @@ def merchant_exposure(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Per payee: volume, and the money of missing and mismatched settlements."""
     base = tx.groupBy("receiver_upi").agg(F.count(F.lit(1)).alias("transactions"),
                                           sum_where(is_status("status", "SUCCESS"), "amount").alias("successful_volume_inr"))
-    missing_rows = missing_payments_with_payee(tx, pay)
-    missing = missing_rows.groupBy("receiver_upi").agg(F.count(F.lit(1)).alias("missing_count"),
-                                                       F.sum("amount").alias("missing_amount_inr"))
-    mism = mismatched_pairs(tx, pay).groupBy("receiver_upi").agg(
-        F.count(F.lit(1)).alias("mismatch_count"), F.sum(F.abs("variance")).alias("abs_variance_inr"))
-    out = _profile([base, missing, mism], "receiver_upi", ["transactions", "missing_count", "mismatch_count"],
+    issues = issues_by(tx, pay, "receiver_upi").select(
+        "receiver_upi", F.col("missing_payments").alias("missing_count"), F.col("missing_payments_inr").alias("missing_amount_inr"),
+        F.col("amount_mismatches").alias("mismatch_count"), F.col("amount_mismatches_inr").alias("abs_variance_inr"))
+    out = _profile([base, issues], "receiver_upi", ["transactions", "missing_count", "mismatch_count"],
                    ["successful_volume_inr", "missing_amount_inr", "abs_variance_inr"])
     return conform(out, "receiver_upi string, transactions bigint, successful_volume_inr decimal(22,2), "
                         "missing_count bigint, missing_amount_inr decimal(22,2), mismatch_count bigint, "
                         "abs_variance_inr decimal(23,2)")
-
-
-def missing_payments_with_payee(tx: DataFrame, pay: DataFrame) -> DataFrame:
-    """Missing-payment log rows with all log columns (the report keeps only some)."""
-    return without_settlement(tx.where(status_filter("status", "SUCCESS")), pay)

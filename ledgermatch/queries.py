@@ -468,7 +468,7 @@ def stream_ingest_feed_files(spark, root):
 def stream_reconcile_with_deadline(spark, root):
     out = _stream(spark, root, "stream_reconcile_with_deadline",
                   lambda o, c: live.start_reconcile_with_deadline(spark, root, o, c))
-    return live.unsettled(spark, out)
+    return live.unsettled(spark, out, input_ended=True)
 
 
 def stream_suspected_duplicates(spark, root):

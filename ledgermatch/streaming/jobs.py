@@ -9,13 +9,14 @@ over the same input.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermatch.functions import (conform, count_where, delay_micros, delay_seconds, is_status, pct,
+from ledgermatch.functions import (conform, count_where, delay_micros, delay_seconds, is_status, ntz_literal, pct,
                                    round_seconds, status_filter)
 from ledgermatch.operators import duplicates, reconcile, upsert
 from ledgermatch.plans.storage import exists, read_files, replace_files, replace_partitions
@@ -93,20 +94,33 @@ def start_reconcile_with_deadline(spark: SparkSession, folder: str, out: str, ch
 
     Log rows and settlements are kept in state bucketed by transaction id; each
     micro-batch recomputes only the transaction ids it touched, so a settlement arriving
-    hours late still turns a row from missing to late, or clears it.  Readers who
-    want a row only once its deadline has passed in event time filter on
-    ``created_at + deadline`` against the latest event time seen."""
+    hours late still turns a row from missing to late, or clears it.  The latest initiation
+    time of each micro-batch goes to ``<out>/clock``, by which :func:`unsettled` holds rows back."""
     job = deadline_recompute(out, deadline_s)
-    return _start(_log_and_settlements(spark, folder, max_files), "reconcile_with_deadline", checkpoint, job,
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job(batch, batch_id)
+        write_batch(batch.agg(F.max("created_at").alias("latest")), os.path.join(out, "clock"), batch_id)
+
+    return _start(_log_and_settlements(spark, folder, max_files), "reconcile_with_deadline", checkpoint, handle,
                   once=once)
 
 
-def unsettled(spark: SparkSession, out: str) -> DataFrame:
-    job = deadline_recompute(out)
+def unsettled(spark: SparkSession, out: str, deadline_s: int = 3600, input_ended: bool = False) -> DataFrame:
+    """Payments whose deadline has passed without a settlement.  A row is held back until
+    the log has reached its deadline in event time; the end of the input releases all."""
+    job = deadline_recompute(out, deadline_s)
     if not exists(spark, job.result_dir):
         return spark.createDataFrame([], "transaction_id string, user_id string, amount decimal(12,2), "
                                          "created_at timestamp_ntz, first_processed_at timestamp_ntz, outcome string")
-    return job.result(spark, DEADLINE_COLUMNS)
+    rows = job.result(spark, DEADLINE_COLUMNS)
+    clock = os.path.join(out, "clock")
+    if input_ended:
+        return rows
+    latest = spark.read.parquet(clock).agg(F.max("latest")).first()[0] if exists(spark, clock) else None
+    if latest is None:
+        return rows.limit(0)
+    return rows.where(F.col("created_at") < ntz_literal(latest - dt.timedelta(seconds=deadline_s)))
 
 
 DUPLICATE_COLUMNS = ["transaction_id", "user_id", "amount", "status", "created_at", "prev_txn_time",

@@ -3,6 +3,8 @@ split over several micro-batches, late rows, and a stop and restart in between."
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 import tempfile
 
@@ -80,7 +82,12 @@ def test_suspected_duplicates_stream(spark, tables, split_tables):
 def test_deadline_stream(spark, tables, split_tables):
     out = _run_twice(spark, split_tables,
                      lambda i, o, c: live.start_reconcile_with_deadline(spark, i, o, c, max_files=1))
-    assert spark_rows(live.unsettled(spark, out)) == spark_rows(reconcile.unsettled_by_deadline(tables[0], tables[1]))
+    expected = reconcile.unsettled_by_deadline(tables[0], tables[1])
+    assert spark_rows(live.unsettled(spark, out, input_ended=True)) == spark_rows(expected)
+    # While input may still arrive, payments of the log's last hour are held back.
+    latest = tables[0].agg(F.max("created_at")).first()[0]
+    due = spark_rows(expected.where(F.col("created_at") < F.lit(latest - dt.timedelta(hours=1)).cast("timestamp_ntz")))
+    assert spark_rows(live.unsettled(spark, out)) == due
 
 
 def test_conflict_alert_stream(spark, tables, split_tables):
