@@ -38,17 +38,20 @@ def exposure_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
                                                 F.sum("flagged_amount_inr").alias("suspected_duplicates_inr"))
 
     def rows(figures: DataFrame, *names: str) -> DataFrame:
-        entries = [F.struct(F.lit(n).alias("issue"), F.col(c := n.lower().replace(" ", "_")).alias("issue_count"),
-                            F.col(f"{c}_inr").cast("decimal(23,2)").alias("exposure_inr")) for n in names]
-        return figures.select(F.inline(F.array(*entries)))
+        columns = {name: name.lower().replace(" ", "_") for name in names}
+        return figures.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("issue"), F.col(c).alias("issue_count"), F.col(f"{c}_inr").cast("decimal(23,2)").alias("exposure_inr"))
+            for name, c in columns.items()])))
 
     four = (rows(issues_by(tx, pay), "Missing Payments", "Amount Mismatches", "Status Conflicts")
             .unionByName(rows(repeats, "Suspected Duplicates")))
-    money = F.when(F.col("issue").isin("Missing Payments", "Amount Mismatches"),
-                   F.coalesce(F.col("exposure_inr"), F.lit(0)))
-    total = four.agg(F.sum("issue_count").alias("issue_count"), F.sum(money).alias("exposure_inr")).select(
-        F.lit("Total").alias("issue"), "issue_count", F.col("exposure_inr").cast("decimal(23,2)"))
-    return conform(four.unionByName(total), "issue string, issue_count bigint, exposure_inr decimal(23,2)")
+    lost = F.when(F.col("issue").isin("Missing Payments", "Amount Mismatches"), F.coalesce(F.col("exposure_inr"), F.lit(0)))
+    out = (four.withColumn("lost_inr", lost).rollup("issue")
+           .agg(F.sum("issue_count").alias("issue_count"), F.sum("exposure_inr").alias("own_inr"), F.sum("lost_inr").alias("lost_inr"),
+                F.grouping("issue").alias("is_total"))
+           .withColumns({"issue": F.coalesce("issue", F.lit("Total")),
+                         "exposure_inr": F.when(F.col("is_total") == 1, F.col("lost_inr")).otherwise(F.col("own_inr"))}))
+    return conform(out, "issue string, issue_count bigint, exposure_inr decimal(23,2)")
 
 
 def approx_top_receivers(tx: DataFrame, k: int = 20) -> DataFrame:

@@ -41,3 +41,9 @@ def test_duplicate_pairs_is_an_equi_join(spark, root):
 def test_no_python_in_hot_path(spark, root, name):
     plan = _plan(getattr(q, name)(spark, root))
     assert not any(node in plan for node in ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInArrow", "MapInPandas"])
+
+
+@pytest.mark.parametrize("name", ["exposure_summary", "monthly_kpis", "merchant_exposure", "user_anomaly_profile"])
+def test_settlements_are_joined_once(spark, root, name):
+    scans = [line for line in _plan(getattr(q, name)(spark, root)).splitlines() if "FileScan" in line and "processed_amount" in line]
+    assert len(scans) == 1
