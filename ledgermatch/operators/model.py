@@ -46,14 +46,15 @@ def failure_risk_model(tx: DataFrame, split_at: dt.datetime, reg: float = 0.01)
     score = data.where(F.col("created_at") >= split)
 
     cats = CATEGORICAL + ["hour", "dow"]
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep") for c in cats]
+    # One indexer for all columns counts their values in a single pass.
+    indexer = StringIndexer(inputCols=[f"_{c}" for c in cats], outputCols=[f"_{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"_{c}_ix" for c in cats], outputCols=[f"_{c}_oh" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"_{c}_oh" for c in cats] + ["_log_amount", "_amount_missing"],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=50)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(score).withColumn("failure_probability",
                                                vector_to_array(F.col("probability"))[1])
     return conform(scored, "transaction_id string, created_at timestamp_ntz, failure_probability double")
