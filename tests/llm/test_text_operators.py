@@ -79,6 +79,18 @@ def test_near_duplicates_find_all_links_of_brute_force(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_variants_of_one_original_are_one_group(spark):
+    rng, original = random.Random(7), [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for n in range(300):
+        changed = set(rng.sample(range(200), 3))
+        texts.append(" ".join(f"new{n}" if i in changed else w for i, w in enumerate(original)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    alike = near_duplicates._pair_similarity(pa.array(texts[:1] * 300), pa.array(texts[1:]), near_duplicates.shingle_weights(docs))
+    assert (alike >= 0.8).all()
+    assert {(r.group_id, r.group_size) for r in near_duplicates.near_duplicates(docs).collect()} == {(0, 301)}
+
+
 def test_quality_is_learned(spark, odd, empty):
     docs = spark.createDataFrame([(i, prose(i) if i % 3 else prose(i).upper().replace(" ", "!! ")) for i in range(300)], "doc_id bigint, text string")
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 3 == 0, 0).otherwise(1).alias("quality"))
