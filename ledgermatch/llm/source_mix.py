@@ -7,6 +7,9 @@ size.  The mix is a row of slots.  Slot *i* takes the golden-ratio point
 the cumulative targets gives every stretch of the mix nearly the target shares.  The
 *k*-th slot of a source takes its *k*-th block, and starts again after the last.
 
+The slots only order the mix.  How much of a source is taken follows from its target, to
+the word, so that a source far smaller than a slot gets its share too.
+
 A source can hold most of the corpus.  Running totals are therefore taken inside
 cells of the shuffled order and offset by the totals of earlier cells, so no task sees a
 whole source.
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.columns import WORD, text_or_empty, unused
 
 GOLDEN_RATIO = 0.6180339887498949
-# Slots of a whole mix, whatever its size; a target is met to about one slot.
+# Slots of a whole mix, whatever its size.
 SLOTS = 1 << 18
 CELLS = 1 << 12
 MAX_REPEATS = 2
@@ -71,22 +74,21 @@ def block_schedule(spark: SparkSession, targets: dict[str | None, float], slots:
     return drawn.withColumn("turn", rank).join(earlier, ["source_no", "cell"]).select("slot", "source_no", (F.col("turn") + F.col("before")).alias("turn"))
 
 
-def _take_blocks(laid: DataFrame, schedule: DataFrame, block: float, start: str, source_no: str) -> DataFrame:
+def _take_blocks(laid: DataFrame, schedule: DataFrame, block: float, slots: int, start: str, source_no: str) -> DataFrame:
     """Words taken of each document, from its place ``start`` on the line of its source.
 
-    A source's slots take its blocks in order, so they take some whole passes over the
-    line and then its beginning.  The schedule has a fixed number of rows, which bounds
-    what is broadcast."""
-    drawn = schedule.groupBy("source_no").agg(F.count("*").alias("_slots"))
-    blocks = F.ceil(F.col("source_size") / block)
-    passes = F.least(F.floor(F.col("_slots") / blocks), F.lit(MAX_REPEATS))
-    beginning = F.when(passes < MAX_REPEATS, F.floor((F.col("_slots") % blocks) * block)).otherwise(0)
+    A source's target is some whole passes over the line and then its beginning.  The
+    schedule has a fixed number of rows, which bounds what is broadcast.  Where a source has
+    no slot for a block, its documents start at the same share of the mix as of the target."""
+    passes = F.floor(F.try_divide("target", "source_size"))
+    beginning = F.round(F.col("target") - passes * F.col("source_size"))
     partly = F.greatest(F.least(beginning - F.col(start), F.col("size")), F.lit(0))
     taken = F.when(F.col("size") > 0, passes * F.col("size") + partly)
     starts = F.broadcast(schedule.select(F.col("source_no").alias("_no"), F.col("turn").alias("_turn"), F.col("slot").alias("first_slot")))
-    return (laid.join(F.broadcast(drawn.withColumnRenamed("source_no", "_drawn_no")), F.col(source_no) == F.col("_drawn_no"), "left")
-            .withColumn("taken", F.coalesce(taken, F.lit(0)).cast("bigint"))
-            .join(starts, (F.col(source_no) == F.col("_no")) & (F.floor(F.col(start) / block) == F.col("_turn")) & (F.col("taken") > 0), "left"))
+    even = F.least(F.floor(F.try_divide(start, "target") * slots), F.lit(slots - 1))
+    return (laid.withColumn("taken", F.coalesce(taken, F.lit(0)).cast("bigint"))
+            .join(starts, (F.col(source_no) == F.col("_no")) & (F.floor(F.col(start) / block) == F.col("_turn")) & (F.col("taken") > 0), "left")
+            .withColumn("first_slot", F.when(F.col("taken") > 0, F.coalesce("first_slot", even))))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
@@ -118,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     inside = Window.partitionBy(source_no, cell).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     running = placed.withColumn("taken", F.sum("size").over(inside) - F.col("size"))
     laid = running.join(offsets, [source_no, cell]).withColumn(start, F.col(start) + F.col("taken")).drop("taken")
-    return _take_blocks(laid, block_schedule(spark, targets, slots), sum(targets.values()) / slots, start, source_no).select(
+    return _take_blocks(laid, block_schedule(spark, targets, slots), sum(targets.values()) / slots, slots, start, source_no).select(
         *[c for c in docs.columns if c not in MIX_COLUMNS], *MIX_COLUMNS)
 
 

@@ -154,6 +154,15 @@ def test_mix_meets_targets(spark, odd, empty):
     assert source_mix.mixed_documents(odd).columns == odd.columns
 
 
+def test_sources_smaller_than_a_slot_get_their_target(spark):
+    docs = spark.createDataFrame([(i, prose(i, 50), f"small {i}" if i < 9 else "large") for i in range(300)], "doc_id bigint, text string, source string")
+    rows = source_mix.mix_sources(docs, slots=16).collect()
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert sum(r.taken for r in own) == round(own[0].target) > 0
+    assert all((r.first_slot is not None and 0 <= r.first_slot < 16) == (r.taken > 0) for r in rows)
+
+
 def test_mix_targets_share_the_excess():
     targets = source_mix.mix_targets({"a": 10, "b": 100, None: 100}, (3, 1, 2), 1.5)
     assert targets == pytest.approx({"a": 20.0, "b": 295 / 3, None: 590 / 3})
