@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgermatch.llm import exact_duplicates as exact
 from ledgermatch.llm import near_duplicates as near
 from ledgermatch.llm import repeated_lines as repeated
-from ledgermatch.llm import bpe, language, quality, source_mix, url_filter
+from ledgermatch.llm import bpe, language, quality, repeated_passages, source_mix, url_filter
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 # Domains known for spam pages; they and their subdomains are blocked where no rule fits.
@@ -77,3 +77,9 @@ def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     removed, words left and the digest of what is left."""
     cleaned = repeated.remove_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_removed", source_mix.word_count("text").alias("n_words"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of every document, and the digest of what is left without passages that stand earlier in the corpus."""
+    return (repeated_passages.remove_repeated_passages(read(spark, root, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))

@@ -23,10 +23,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces(NamedTuple):
-    """Hashes of the words (or other pieces) of several texts, in order; ``text`` is the number of the text of each."""
+    """Hashes of the words (or other pieces) of several texts, in order; ``text`` is the number of the text of each,
+    ``starts`` and ``ends`` are its places in the bytes of :func:`utf8`."""
 
     hashes: np.ndarray
     text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -93,4 +96,4 @@ def pieces(column: pa.Array, kinds: np.ndarray | None = None, fold: np.ndarray |
     word = kind[starts] != 0 if len(starts) else np.zeros(0, bool)
     starts, ends = starts[word], ends[word]
     return Pieces(_hashes(body if fold is None else fold[body], starts, ends),
-                  np.searchsorted(offsets, starts, "right") - 1)
+                  np.searchsorted(offsets, starts, "right") - 1, starts, ends)
