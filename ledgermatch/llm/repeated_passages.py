@@ -24,13 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.columns import text_or_empty
-from ledgermatch.llm.text_arrays import mixed, pieces, slices, utf8
+from ledgermatch.llm.text_arrays import Pieces, mixed, pieces, slices, utf8
 
 WINDOW = 20
 BLOCK = WINDOW // 2
-CHUNK_CHARACTERS = 1 << 23
+CHUNK_CHARACTERS = 1 << 22
+# Characters of text whose hashes share a bucket.
+BUCKET_CHARACTERS = 1 << 24
 # Anchors are known by so many bits beside their bucket.
 PRINT_BITS = 24
+# Arrays of texts of this size stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 NULL_ID = -(1 << 63)
 
@@ -45,30 +49,39 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
+def _joined(first: np.ndarray, second: np.ndarray, apart: int) -> np.ndarray:
+    """Hashes of longer runs: each of ``first`` with the one of ``second`` that starts ``apart`` places later."""
+    following = np.zeros(len(first), np.uint64)
+    following[:max(0, len(first) - apart)] = second[apart:]
+    return mixed(first * _STEP + following)
+
+
+def _holds(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether the upper bits of each hash are among those of ``wanted``; a few others fit by chance."""
+    table = np.zeros(1 << PRINT_BITS, bool)
+    table[wanted] = True
+    return table[values >> np.uint64(64 - PRINT_BITS)]
+
+
 class _Chunk:
     """The words of a chunk's documents, by id and text, with the hashes of all runs of half and whole windows."""
 
-    def __init__(self, table: pa.Table, buckets: int):
+    def __init__(self, table: pa.Table):
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.parts = [part for batch in table.combine_chunks().to_batches() for part in slices(batch, "text")]
-        hashes, owners, self.ids, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], table["doc_id"].to_numpy(), 0
-        for part in self.parts:
-            words = pieces(part["text"])
-            hashes.append(words.hashes)
-            owners.append(words.text + before)
-            before += part.num_rows
-        word, self.owner, self.buckets = np.concatenate(hashes), np.concatenate(owners), np.uint64(buckets)
-        runs = {1: word}
-        for size in (1, 2, 4):
-            runs[2 * size] = self._joined(runs[size], runs[size], size)
-        self.half = self._joined(runs[8], runs[2], 8)
-        self.window = self._joined(self.half, self.half, BLOCK)
-
-    @staticmethod
-    def _joined(first: np.ndarray, second: np.ndarray, apart: int) -> np.ndarray:
-        following = np.zeros(len(first), np.uint64)
-        following[:max(0, len(first) - apart)] = second[apart:]
-        return mixed(first * _STEP + following)
+        self.parts, self.ids, before = [], table["doc_id"].to_numpy(), 0
+        halves, windows, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in table.combine_chunks().to_batches():
+            for part in slices(batch, "text", SLICE_BYTES):
+                words = pieces(part["text"])
+                runs = {1: words.hashes}
+                for size in (1, 2, 4):
+                    runs[2 * size] = _joined(runs[size], runs[size], size)
+                halves.append(_joined(runs[8], runs[2], 8))
+                windows.append(_joined(halves[-1], halves[-1], BLOCK))
+                owners.append(words.text + before)
+                self.parts.append((part, words))
+                before += part.num_rows
+        self.half, self.window, self.owner = np.concatenate(halves), np.concatenate(windows), np.concatenate(owners)
 
     def inside(self, size: int) -> np.ndarray:
         """Whether the run of so many words from each place lies in one document."""
@@ -77,14 +90,14 @@ class _Chunk:
             whole[:len(whole) - size + 1] = self.owner[size - 1:] == self.owner[:len(whole) - size + 1]
         return whole
 
-    def prints(self) -> np.ndarray:
-        """Bucket and short hash of the half window from each place, as one number."""
-        return ((self.half % self.buckets << np.uint64(PRINT_BITS)) | (self.half >> np.uint64(64 - PRINT_BITS))).astype(np.int64)
-
-    def first_windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places of all whole windows, and of those that stand nowhere earlier in the chunk."""
+    def again(self) -> np.ndarray:
+        """Places of the windows that also start earlier in the chunk."""
         places = np.flatnonzero(self.inside(WINDOW))
-        return places, places[np.unique(self.window[places], return_index=True)[1]]
+        ordered = np.sort(self.window[places])
+        places = places[_holds(self.window[places], ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(64 - PRINT_BITS))]
+        first = np.zeros(len(places), bool)
+        first[np.unique(self.window[places], return_index=True)[1]] = True
+        return places[~first]
 
 
 def _spread(marks: np.ndarray, size: int) -> np.ndarray:
@@ -128,14 +141,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NULL_ID)).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    chunks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_CHARACTERS
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks, buckets = 1 + characters // CHUNK_CHARACTERS, np.uint64(1 + characters // BUCKET_CHARACTERS)
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
     def anchors(table: pa.Table) -> pa.Table:
-        words = _Chunk(table, chunks)
+        words = _Chunk(table)
         whole = words.inside(BLOCK)
         place = np.arange(len(whole)) - np.searchsorted(words.owner, words.owner)
-        prints = words.prints()
+        # Bucket and upper bits of each hash, as one number.
+        prints = ((words.half % buckets << np.uint64(PRINT_BITS)) | (words.half >> np.uint64(64 - PRINT_BITS))).astype(np.int64)
         values, counts = np.unique(prints[whole], return_counts=True)
         anchor = np.isin(values, prints[whole & (place % BLOCK == 0)])
         # Two marks beside each print: it is an anchor, and the chunk holds it several times.
@@ -145,19 +160,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def hits(table: pa.Table) -> pa.Table:
         sent = list(zip(table["chunk"].to_pylist(), table["prints"].to_pylist()))
-        bucket = table["bucket"][0].as_py() << PRINT_BITS
-        return _rows([(chunk, packed(found | bucket)) for (chunk, _), found in zip(sent, _anchored(sent)) if len(found)], chunk=pa.int64(), prints=pa.binary())
+        return _rows([(chunk, packed(found)) for (chunk, _), found in zip(sent, _anchored(sent)) if len(found)], chunk=pa.int64(), prints=pa.binary())
 
     def extended(table: pa.Table, found: pa.Table) -> pa.Table:
         if not found.num_rows:
             return _rows([], bucket=pa.int64(), chunk=pa.int64(), windows=pa.binary(), ids=pa.binary(), places=pa.binary())
-        words = _Chunk(table, chunks)
-        hit = words.inside(BLOCK) & np.isin(words.prints(), np.concatenate([unpacked(p) for p in found["prints"].to_pylist()]))
+        words = _Chunk(table)
+        hit = words.inside(BLOCK) & _holds(words.half, np.concatenate([unpacked(p) for p in found["prints"].to_pylist()]))
         # A window starts up to half a window before the hit that it holds.
         around = _spread(hit[::-1], BLOCK + 1)[::-1]
-        places = words.first_windows()[1]
-        places = places[around[places]]
-        bucket = (words.window[places] % words.buckets).astype(np.int64)
+        around &= words.inside(WINDOW)
+        around[words.again()] = False
+        places = np.flatnonzero(around)
+        bucket = (words.window[places] % buckets).astype(np.int64)
         order = np.lexsort((places, bucket))
         places, bucket, ids = places[order], bucket[order], words.ids[words.owner[places[order]]]
         chunk = table["chunk"][0].as_py()
@@ -175,18 +190,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return _rows([(c, packed(places[again][s])) for c, s in _by_bucket(chunk[again])], chunk=pa.int64(), places=pa.binary())
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
-        words = _Chunk(table, chunks)
-        places, first = words.first_windows()
+        words = _Chunk(table)
         repeated = np.zeros(len(words.owner), bool)
-        repeated[places] = True
-        repeated[first] = False
+        repeated[words.again()] = True
         for found in repeats["places"].to_pylist():
             repeated[unpacked(found)] = True
         gone, results, before = _spread(repeated, WINDOW), [], 0
-        for part in words.parts:
-            size = len(pieces(part["text"]).hashes)
-            results.append(_without(part, gone[before:before + size]))
-            before += size
+        for part, own in words.parts:
+            results.append(_without(part, own, gone[before:before + len(own.text)]))
+            before += len(own.text)
         return pa.concat_tables(results)
 
     prints = dealt.groupBy("chunk").applyInArrow(anchors, "bucket bigint, chunk bigint, prints binary")
@@ -197,9 +209,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             .withColumn("doc_id", F.when(F.col("doc_id") != NULL_ID, F.col("doc_id"))))
 
 
-def _without(part: pa.RecordBatch, gone: np.ndarray) -> pa.Table:
-    """The documents of ``part`` without the words marked in ``gone``."""
-    words, (body, _) = pieces(part["text"]), utf8(part["text"])
+def _without(part: pa.RecordBatch, words: Pieces, gone: np.ndarray) -> pa.Table:
+    """The documents of ``part`` without those of their ``words`` that are marked in ``gone``."""
+    body = utf8(part["text"])[0]
     owner, starts, ends = words.text[~gone], words.starts[~gone], words.ends[~gone]
     space = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
     edges = np.zeros(len(body) + 1, np.int8)
