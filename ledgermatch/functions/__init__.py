@@ -13,6 +13,7 @@ from ledgermatch.functions.columns import (
     ntz_literal,
     pct,
     round_seconds,
+    rounded_ratio,
     status_filter,
     sum_where,
 )
@@ -27,6 +28,6 @@ from ledgermatch.functions.labels import (
 
 __all__ = [
     "amount_band", "amount_band_floor", "conform", "count_where", "delay_category",
-    "delay_micros", "delay_seconds", "is_status", "ntz_literal", "pct", "round_seconds", "status_filter", "sum_where",
+    "delay_micros", "delay_seconds", "is_status", "ntz_literal", "pct", "round_seconds", "rounded_ratio", "status_filter", "sum_where",
     "time_segment", "weekday_name", "weekday_number",
 ]

@@ -49,6 +49,15 @@ def pct(num: Column | str, den: Column | str, places: int = 2) -> Column:
     return F.when(d > 0, scaled.cast("double") / F.lit(float(10 ** places)))
 
 
+def rounded_ratio(num: Column | str, den: Column | str, places: int = 2) -> Column:
+    """``num / den`` of whole numbers rounded to ``places``, ties away from zero, as a double.
+
+    Like :func:`pct` it rounds once, in integer arithmetic; ``num`` may be negative.  NULL when ``den`` is 0."""
+    n, d = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
+    scaled = F.call_function("div", F.abs(n) * F.lit(2 * 10 ** places) + d, d * F.lit(2))
+    return F.when(d > 0, F.sign(n) * scaled.cast("double") / F.lit(float(10 ** places)))
+
+
 def delay_micros(start: Column | str, end: Column | str) -> Column:
     """Exact ``end - start`` in microseconds (bigint); NULL if either side is NULL."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

@@ -8,40 +8,54 @@ NULL.  Bands are taken on the unrounded delay: above 60 s is a high delay, above
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import (conform, delay_category, delay_micros, delay_seconds, pct, round_seconds,
-                                   status_filter)
+                                   rounded_ratio, status_filter)
+from ledgermatch.functions.columns import MICROS_PER_SECOND
 from ledgermatch.operators.reconcile import TIES, match_inner
 from ledgermatch.operators.sequence import with_rank
 
 
-def matched_delays(tx: DataFrame, pay: DataFrame) -> DataFrame:
+def with_delays(pairs: DataFrame) -> DataFrame:
     """Matching pairs with ``delay_micros`` and exact ``delay_sec`` (decimal(20,6))."""
-    return (match_inner(tx, pay)
-            .withColumn("delay_micros", delay_micros("created_at", "processed_at"))
+    return (pairs.withColumn("delay_micros", delay_micros("created_at", "processed_at"))
             .withColumn("delay_sec", delay_seconds("created_at", "processed_at")))
 
 
+def matched_delays(tx: DataFrame, pay: DataFrame) -> DataFrame:
+    return with_delays(match_inner(tx, pay))
+
+
 def processing_delays(tx: DataFrame, pay: DataFrame, moderate_s: float = 30, high_s: float = 60,
                       ordered: bool = True) -> DataFrame:
     """Delay (2 places) and band for every matching pair, slowest first."""
-    rows = matched_delays(tx, pay).select(
+    out = delays_of(match_inner(tx, pay), moderate_s, high_s)
+    return out.orderBy(F.col("processing_seconds").desc_nulls_first(), "created_at", *TIES) if ordered else out
+
+
+def delays_of(pairs: DataFrame, moderate_s: float = 30, high_s: float = 60) -> DataFrame:
+    """The rows of :func:`processing_delays` for pairs that are already matched."""
+    rows = with_delays(pairs).select(
         "transaction_id", "user_id", "amount", "created_at", "processed_at",
         round_seconds("delay_sec", 2).alias("processing_seconds"),
         delay_category(F.col("delay_sec"), moderate_s, high_s).alias("delay_category"), "upi_app", "bank")
-    out = conform(rows, "transaction_id string, user_id string, amount decimal(12,2), created_at timestamp_ntz, "
-                        "processed_at timestamp_ntz, processing_seconds decimal(20,2), delay_category string, "
-                        "upi_app string, bank string")
-    return out.orderBy(F.col("processing_seconds").desc_nulls_first(), "created_at", *TIES) if ordered else out
+    return conform(rows, "transaction_id string, user_id string, amount decimal(12,2), created_at timestamp_ntz, "
+                         "processed_at timestamp_ntz, processing_seconds decimal(20,2), delay_category string, "
+                         "upi_app string, bank string")
+
+
+def _mean_delay() -> Column:
+    """Mean of the non-null delays in seconds, rounded once: ``avg`` of a decimal would round before."""
+    return rounded_ratio(F.sum("delay_micros"), F.count("delay_micros") * F.lit(MICROS_PER_SECOND))
 
 
 def processing_time_by(tx: DataFrame, pay: DataFrame, dim: str) -> DataFrame:
     """Mean non-null delay (2 places) and matching pairs (NULL delays included) per
     value of the log column ``dim``."""
     agg = matched_delays(tx, pay).groupBy(dim).agg(
-        F.round(F.avg("delay_sec"), 2).cast("double").alias("avg_processing_sec"),
+        _mean_delay().alias("avg_processing_sec"),
         F.count(F.lit(1)).cast("bigint").alias("payment_count"))
     return conform(agg, f"{dim} string, avg_processing_sec double, payment_count bigint")
 
@@ -57,7 +71,7 @@ def processing_time_by_bank(tx: DataFrame, pay: DataFrame) -> DataFrame:
 def processing_time_overall(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Mean and maximum non-null delay over all matching pairs."""
     return matched_delays(tx, pay).agg(
-        F.round(F.avg("delay_sec"), 2).cast("double").alias("avg_processing_sec"),
+        _mean_delay().alias("avg_processing_sec"),
         F.round(F.max("delay_sec"), 2).cast("double").alias("max_processing_sec"))
 
 

@@ -8,7 +8,9 @@ audit reports here instead of load-time rejections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, count_where
@@ -128,42 +130,37 @@ def _too_long(lengths: dict[str, int]):
     return cond
 
 
-def _repeat_rows(df: DataFrame, key: str) -> DataFrame:
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")))
-
-
 def constraint_violations(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Rows breaking each declared constraint, one row per rule.  NULL passes the
-    domain and length rules."""
-    txn = tx.agg(
-        count_where(F.col("transaction_id").isNull()).alias("txn_pk_null"),
-        count_where(F.col("user_id").isNull() | F.col("amount").isNull() | F.col("created_at").isNull())
-        .alias("txn_not_null"),
-        count_where(F.col("status").isNotNull() & ~F.col("status").isin(*VALID_STATUSES)).alias("txn_status_domain"),
-        count_where(_too_long(TXN_LENGTHS)).alias("txn_length"))
-    pays = pay.agg(
-        count_where(F.col("payment_id").isNull()).alias("pay_pk_null"),
-        count_where(F.col("payment_status").isNotNull() & ~F.col("payment_status").isin(*VALID_STATUSES))
-        .alias("pay_status_domain"),
-        count_where(_too_long(PAY_LENGTHS)).alias("pay_length"))
-
-    def long_form(df: DataFrame) -> DataFrame:
-        return df.unpivot([], df.columns, "rule", "violations")
-
-    fk = orphan_payments(tx, pay).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-    parts = [
-        long_form(txn),
-        _repeat_rows(tx, "transaction_id").select(F.lit("txn_pk_repeat").alias("rule"), "violations"),
-        long_form(pays),
-        _repeat_rows(pay, "payment_id").select(F.lit("pay_pk_repeat").alias("rule"), "violations"),
-        fk.select(F.lit("pay_fk").alias("rule"), "violations"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return conform(out, "rule string, violations bigint")
-
+    domain and length rules.
+
+    Each table is read once.  Its rows become ids with marks for the rules that they break;
+    the marks are added up per id before and after one shuffle, where repeated
+    ids and settlements without a log row show in the counts."""
+    def breaks(kind: str, status: str, lengths: dict[str, int], *needed: str) -> dict[str, Column]:
+        missing = reduce(Column.__or__, [F.col(c).isNull() for c in needed], F.lit(False))
+        return {f"{kind}_not_null": missing, f"{kind}_length": _too_long(lengths),
+                f"{kind}_status_domain": F.col(status).isNotNull() & ~F.col(status).isin(*VALID_STATUSES)}
+
+    def marked(rules: dict[str, Column]) -> list[Column]:
+        return [F.coalesce(rule, F.lit(False)).cast("bigint").alias(name) for name, rule in rules.items()]
+
+    log_rules = breaks("txn", "status", TXN_LENGTHS, "user_id", "amount", "created_at")
+    pay_rules = breaks("pay", "payment_status", PAY_LENGTHS)
+    log = tx.select(F.lit("txn").alias("kind"), F.col("transaction_id").alias("id"), F.lit(1).alias("keys"), *marked(log_rules))
+    ids = F.explode(F.array(F.struct(F.lit("pay").alias("kind"), F.col("payment_id").alias("id"), F.lit(1).alias("keys")),
+                            F.struct(F.lit("txn").alias("kind"), F.col("transaction_id").alias("id"), F.lit(0).alias("keys"))))
+    settled = (pay.select(ids.alias("of"), *marked(pay_rules))
+               .select("of.*", *[(F.col(name) * F.expr("of.keys")).alias(name) for name in pay_rules], (1 - F.expr("of.keys")).alias("references")))
+    counts = [*log_rules, *pay_rules, "keys", "references"]
+    per_id = log.unionByName(settled, allowMissingColumns=True).groupBy("kind", "id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    known, keys = F.col("id").isNotNull(), F.col("keys")
+    rules = {f"{kind}_pk_{name}": F.when((F.col("kind") == kind) & test, keys)
+             for kind in ("txn", "pay") for name, test in (("null", ~known), ("repeat", known & (keys > 1)))}
+    rules |= {name: F.col(name) for name in [*log_rules, *pay_rules] if name != "pay_not_null"}
+    rules["pay_fk"] = F.when((F.col("kind") == "txn") & known & (keys == 0), F.col("references"))
+    totals = per_id.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in rules.items()])
+    return conform(totals.unpivot([], totals.columns, "rule", "violations"), "rule string, violations bigint")
 
 
 def orphan_payments_by_day(tx: DataFrame, pay: DataFrame) -> DataFrame:

@@ -67,9 +67,16 @@ def salted_key(col: str = "transaction_id") -> Column:
     return F.coalesce(F.col(col), F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
 
 
-def match_left(tx: DataFrame, pay: DataFrame) -> DataFrame:
+def match_left(tx: DataFrame, pay: DataFrame, co_located: bool = False) -> DataFrame:
     """Every log row joined to every matching settlement, unmatched rows kept.
-    Hot non-null ids are left to adaptive skew-join splitting."""
+    Hot non-null ids are left to adaptive skew-join splitting.
+
+    With ``co_located``, both tables are stored in buckets of ``transaction_id``
+    (``storage.save_table``).  They are joined on the bare column, so no row is shuffled;
+    log rows without an id, which can match nothing, are read apart from them."""
+    if co_located:
+        matched = tx.where("transaction_id IS NOT NULL").join(settlement_side(pay), "transaction_id", "left")
+        return matched.unionByName(tx.where("transaction_id IS NULL"), allowMissingColumns=True)
     pay_side = settlement_side(pay).withColumnRenamed("transaction_id", "_key")
     return tx.withColumn("_key", salted_key()).join(pay_side, "_key", "left").drop("_key")
 
@@ -101,21 +108,22 @@ def variance() -> Column:
         "decimal(13,2)")
 
 
-def labelled(tx: DataFrame, pay: DataFrame, short: bool = False) -> DataFrame:
+def labelled(tx: DataFrame, pay: DataFrame, short: bool = False, co_located: bool = False) -> DataFrame:
     """Matched rows with ``variance`` and ``reconciliation_status``, log columns kept."""
-    return (match_left(tx, pay)
+    return (match_left(tx, pay, co_located)
             .withColumn("variance", variance())
             .withColumn("reconciliation_status", reconciliation_label(short=short)))
 
 
-def reconcile(tx: DataFrame, pay: DataFrame, ordered: bool = True, short: bool = False) -> DataFrame:
+def reconciled_rows(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`reconcile` from labelled rows."""
+    return conform(rows.withColumnsRenamed({"amount": "txn_amount", "status": "txn_status"}), RECONCILE_SCHEMA)
+
+
+def reconcile(tx: DataFrame, pay: DataFrame, ordered: bool = True, short: bool = False, co_located: bool = False) -> DataFrame:
     """Master reconciliation: one labelled row per match, plus one per unmatched log
     row, ordered by label then initiation time when ``ordered``."""
-    rows = labelled(tx, pay, short=short).select(
-        "transaction_id", "user_id", F.col("amount").alias("txn_amount"), "processed_amount", "variance",
-        F.col("status").alias("txn_status"), "payment_status", "upi_app", "bank", "city", "created_at",
-        "processed_at", "reconciliation_status")
-    out = conform(rows, RECONCILE_SCHEMA)
+    out = reconciled_rows(labelled(tx, pay, short=short, co_located=co_located))
     if ordered:
         out = out.orderBy(F.col("reconciliation_status").asc_nulls_last(), F.col("created_at").asc_nulls_last(), *TIES)
     return out
@@ -143,7 +151,12 @@ def reconciliation_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
     The per-label aggregate has at most six rows, so the grand total is a window
     over that tiny result."""
-    agg = _summary(labelled(tx, pay, short=True), ["reconciliation_status"])
+    return summary_of(labelled(tx, pay, short=True))
+
+
+def summary_of(rows: DataFrame) -> DataFrame:
+    """The summary of rows that already carry short labels."""
+    agg = _summary(rows, ["reconciliation_status"])
     total = F.sum("record_count").over(Window.partitionBy(F.lit(0)))
     out = agg.withColumn("pct_of_total", pct(F.col("record_count"), total, 2))
     return conform(out, "reconciliation_status string, record_count bigint, total_amount_inr decimal(22,2), "
@@ -200,14 +213,17 @@ def without_settlement(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
 def missing_payments(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
     """Successful log rows with no settlement at all: money debited, never settled."""
-    rows = without_settlement(tx.where(status_filter("status", "SUCCESS")), pay)
-    out = conform(rows.select("transaction_id", "user_id", "amount", F.col("status").alias("txn_status"),
-                              "upi_app", "bank", "created_at", F.lit(MISSING).alias("issue_type")),
-                  "transaction_id string, user_id string, amount decimal(12,2), txn_status string, "
-                  "upi_app string, bank string, created_at timestamp_ntz, issue_type string")
+    out = missing_of(without_settlement(tx.where(status_filter("status", "SUCCESS")), pay))
     return out.orderBy(F.col("amount").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
+def missing_of(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`missing_payments` from log rows known to lack a settlement."""
+    return conform(rows.withColumns({"txn_status": F.col("status"), "issue_type": F.lit(MISSING)}),
+                   "transaction_id string, user_id string, amount decimal(12,2), txn_status string, "
+                   "upi_app string, bank string, created_at timestamp_ntz, issue_type string")
+
+
 def missing_payment_count(tx: DataFrame, pay: DataFrame) -> DataFrame:
     return missing_payments(tx, pay, ordered=False).agg(
         F.count(F.lit(1)).cast("bigint").alias("missing_payment_count"))
@@ -215,22 +231,23 @@ def missing_payment_count(tx: DataFrame, pay: DataFrame) -> DataFrame:
 
 def mismatched_pairs(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Matching pairs whose amounts are both known and differ, with ``variance``."""
-    return (match_inner(tx, pay)
-            .where(F.col("amount") != F.col("processed_amount"))
-            .withColumn("variance", (F.col("amount") - F.col("processed_amount")).cast("decimal(13,2)")))
+    return match_inner(tx, pay).where(F.col("amount") != F.col("processed_amount")).withColumn("variance", variance())
 
 
 def amount_mismatches(tx: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
     """Matched pairs whose amounts differ, whatever either status: revenue leakage."""
-    out = conform(mismatched_pairs(tx, pay).select(
-        "transaction_id", "user_id", F.col("amount").alias("transaction_amount"), "processed_amount",
-        "variance", F.col("status").alias("txn_status"), "payment_status", "upi_app", "bank", "created_at"),
-        "transaction_id string, user_id string, transaction_amount decimal(12,2), "
-        "processed_amount decimal(12,2), variance decimal(13,2), txn_status string, payment_status string, "
-        "upi_app string, bank string, created_at timestamp_ntz")
+    out = mismatches_of(mismatched_pairs(tx, pay))
     return out.orderBy(F.abs("variance").desc_nulls_first(), "created_at", *TIES) if ordered else out
 
 
+def mismatches_of(pairs: DataFrame) -> DataFrame:
+    """The columns of :func:`amount_mismatches` from pairs whose amounts differ."""
+    return conform(pairs.withColumnsRenamed({"amount": "transaction_amount", "status": "txn_status"}),
+                   "transaction_id string, user_id string, transaction_amount decimal(12,2), "
+                   "processed_amount decimal(12,2), variance decimal(13,2), txn_status string, payment_status string, "
+                   "upi_app string, bank string, created_at timestamp_ntz")
+
+
 def mismatch_summary(tx: DataFrame, pay: DataFrame) -> DataFrame:
     """Count and total absolute money of amount mismatches."""
     return mismatched_pairs(tx, pay).agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import conform, count_where, is_status, pct, sum_where
+from ledgermatch.functions import conform, count_where, is_status, pct, rounded_ratio, sum_where
 from ledgermatch.operators.reconcile import issues_by
 
 
@@ -40,13 +40,16 @@ def daily_trend(tx: DataFrame, rows: int = 7) -> DataFrame:
 
 def rolling_failure_rate(tx: DataFrame, rows: int = 7) -> DataFrame:
     """Daily failure rate and the unweighted ``rows``-row mean of the unrounded daily
-    rates (rounded to 9 places, then half-up to 2)."""
+    rates, rounded half-up to 2 places.
+
+    Each rate is a whole number of 10^-18 parts, cut off.  What was cut off a mean is less than one part, which is added before rounding, so
+    that a mean on a tie is rounded up; only a mean within one part below a tie is taken for the tie."""
     daily = tx.groupBy(F.to_date("created_at").alias("txn_date")).agg(
         F.count(F.lit(1)).alias("total"), count_where(is_status("status", "FAILED")).alias("failed"))
-    ratio = F.col("failed").cast("decimal(20,0)") * F.lit(100) / F.col("total").cast("decimal(20,0)")
-    mean = F.avg(ratio).over(_date_window(rows))
+    parts = F.call_function("div", F.col("failed").cast("decimal(38,0)") * F.lit(10 ** 18).cast("decimal(19,0)"), F.col("total").cast("decimal(20,0)"))
+    total, days = (f.over(_date_window(rows)).cast("decimal(20,0)") for f in (F.sum(parts.cast("decimal(19,0)")), F.count("total")))
     out = (daily.withColumn("daily_fail_pct", pct(F.col("failed"), F.col("total"), 2))
-           .withColumn("rolling_7d_fail_rate", F.round(F.round(mean, 9), 2).cast("double")))
+           .withColumn("rolling_7d_fail_rate", rounded_ratio(total + days, days * F.lit(10 ** 16))))
     return conform(out, "txn_date date, total bigint, failed bigint, daily_fail_pct double, "
                         "rolling_7d_fail_rate double").orderBy(F.col("txn_date").asc_nulls_last())
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, count_where, is_status, ntz_literal, pct, status_filter, sum_where
 from ledgermatch.operators.duplicates import COPIES, sequenced
 from ledgermatch.operators.reconcile import issues_by
 from ledgermatch.operators.sequence import with_rank
+from ledgermatch.session import materialize
 
 TILES = 5
 
@@ -37,23 +40,41 @@ def tile(rank: Column, n: Column, tiles: int = TILES) -> Column:
             .otherwise(r + F.call_function("div", i - big, F.greatest(q, F.lit(1))) + F.lit(1))).cast("int")
 
 
-def _score(users: DataFrame, metric: str, score: str) -> DataFrame:
-    ranked = with_rank(users, [], [F.col(metric).asc_nulls_last(), F.col("user_id").asc_nulls_last()],
-                       rank_col="_r", size_col="_n")
-    return ranked.withColumn(score, tile(F.col("_r"), F.col("_n"))).drop("_r", "_n")
+SCORES = {"recency_days": "recency_score", "frequency": "frequency_score", "monetary": "monetary_score"}
+METRIC_TYPE = "decimal(22,2)"
+
+
+def _place(value: Column, user: Column) -> Column:
+    """Sorts like the value, then the user, NULLs last."""
+    return F.struct(value.isNull().alias("a"), value.cast(METRIC_TYPE).alias("b"), user.isNull().alias("c"), user.cast("string").alias("d"))
+
+
+def tile_starts(users: DataFrame, metrics: Sequence[str], tiles: int = TILES) -> dict[str, list[Row]]:
+    """The first user of every tile but the lowest, for each metric: rows with ``value`` and ``user_id``, in order.
+
+    All metrics are ranked together, as narrow rows of a metric's name, value and user."""
+    narrow = users.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast(METRIC_TYPE).alias("value")) for m in metrics])).alias("m")).select("m.*", "user_id")
+    ranked = with_rank(narrow, ["metric"], [F.col("value").asc_nulls_last(), F.col("user_id").asc_nulls_last()], "rank", "size")
+    own = tile(F.col("rank"), F.col("size"), tiles)
+    first = ranked.where((F.col("rank") > 1) & (own > tile(F.col("rank") - 1, F.col("size"), tiles)))
+    rows = first.select("metric", "value", "user_id", "rank").collect()  # at most tiles - 1 for each metric
+    return {m: sorted((r for r in rows if r.metric == m), key=lambda r: r["rank"]) for m in metrics}
 
 
 def rfm_scores(tx: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Recency, frequency and monetary quintiles and the resulting segment per user.
 
     Quintiles are exact ``ntile(5)`` tiles by ascending metric (NULLs last, ties by
-    user id).  Instead of one global sort in a single task, each score ranks users
-    over range-partitioned cells (``sequence.with_rank``).  Recency score 1 is the
+    user id).  The users at which a tile starts are found first; a user's score is the number of
+    them that it does not come before, so whole user rows are never sorted.  Recency score 1 is the
     most recent, so R = 6 - recency_score."""
-    users = user_metrics(tx, as_of)
-    for metric, score in [("recency_days", "recency_score"), ("frequency", "frequency_score"),
-                          ("monetary", "monetary_score")]:
-        users = _score(users, metric, score)
+    users = materialize(user_metrics(tx, as_of))
+    starts = tile_starts(users, list(SCORES))
+    for metric, score in SCORES.items():
+        here = _place(F.col(metric), F.col("user_id"))
+        passed = [(here >= _place(F.lit(r["value"]).cast(METRIC_TYPE), F.lit(r["user_id"]).cast("string"))).cast("int") for r in starts[metric]]
+        users = users.withColumn(score, reduce(Column.__add__, passed, F.lit(1)))
     r = F.lit(TILES + 1) - F.col("recency_score")
     f, m = F.col("frequency_score"), F.col("monetary_score")
     segment = (F.when((r >= 4) & (f >= 4) & (m >= 4), F.lit("Champion"))

@@ -4,6 +4,7 @@
 * ``ingest_files``: strict ingest of one kind of file, with quarantine, replacing per file.
 * ``clean_transaction_log``: audit the raw log, save the audits, write the clean table.
 * ``reconciliation_run``: labelled detail by date, summary and issue reports.
+* ``reconcile_saved_tables``: both tables stored in buckets, then joined without a shuffle.
 * ``failure_analysis_run``: every failure breakdown in one long table, plus trends.
 * ``scheduled_daily_reconciliation``: per-date summaries with resume after a stop.
 * ``daily_anomaly_flags_job``: per-row flags partitioned by date.
@@ -19,6 +20,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions import conform, ntz_literal
 from ledgermatch.operators import (delay, duplicates, failures, flags, quality, reconcile, trends, upsert,
                                    users)
-from ledgermatch.plans.storage import exists, read_back, read_files, replace_files, replace_partitions, replace_table, table_dir
+from ledgermatch.plans.storage import exists, read_back, read_files, replace_files, replace_partitions, replace_table, save_table, table_dir
 from ledgermatch.schema import PAY_COLUMNS
 from ledgermatch.session import materialize
 from ledgermatch.sources import feed
@@ -49,8 +51,8 @@ def ingest_files(spark: SparkSession, lines: DataFrame, out: str, kind: str) ->
     """Strict ingest of ``kind`` (``transactions`` or ``payments``) files.
 
     Valid rows go to ``<out>/<kind>``, other data lines to ``<out>/<kind>_quarantine``,
-    both partitioned by file, so re-ingesting a file replaces exactly its rows."""
-    valid, rejected = (feed.ingest_transactions(lines) if kind == "transactions" else feed.ingest_payments(lines))
+    both partitioned by file, so re-ingesting a file replaces exactly its rows.  Every line is parsed once."""
+    valid, rejected = feed.ingest_transactions(lines, materialize) if kind == "transactions" else feed.ingest_payments(lines, materialize)
     path = table_dir(out, kind)
     files = lines.where(F.col("file_name").like(feed.TXN_FILES if kind == "transactions" else feed.PAY_FILES)).select("file_name").distinct()
     replace_files(valid, files, path)
@@ -83,22 +85,45 @@ def clean_transaction_log(spark: SparkSession, tx: DataFrame, out: str) -> DataF
 
 def reconciliation_run(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str) -> DataFrame:
     """Write the labelled detail partitioned by initiation date, the six-label
-    summary and the missing, mismatch, duplicate and delay reports."""
-    detail = reconcile.reconcile(tx, pay, ordered=False)
+    summary and the missing, mismatch, duplicate and delay reports.
+
+    Log and settlements are joined once.  The detail is stored with a mark for rows that found
+    a settlement, and every report on pairs is read from it."""
+    rows = reconcile.labelled(tx, pay).withColumn("matched", F.coalesce(reconcile.MATCHED, F.lit(False)))
+    detail = reconcile.reconciled_rows(rows)
     path = table_dir(out, "reconciled")
-    replace_table(detail.withColumn("txn_date", F.to_date("created_at")), path, partition_by=["txn_date"])
-    reports = {
-        "summary": reconcile.reconciliation_summary(tx, pay),
-        "missing_payments": reconcile.missing_payments(tx, pay, ordered=False),
-        "amount_mismatches": reconcile.amount_mismatches(tx, pay, ordered=False),
-        "suspected_duplicates": duplicates.suspected_duplicates(tx),
-        "processing_delays": delay.processing_delays(tx, pay, ordered=False),
-    }
-    for name, df in reports.items():
+    marked = conform(rows.withColumnsRenamed({"amount": "txn_amount", "status": "txn_status"}), reconcile.RECONCILE_SCHEMA + ", matched boolean")
+    replace_table(marked.withColumn("txn_date", F.to_date("created_at")), path, partition_by=["txn_date"])
+    for name, df in pair_reports(spark.read.parquet(path)).items():
         replace_table(df, table_dir(out, name))
+    replace_table(duplicates.suspected_duplicates(tx), table_dir(out, "suspected_duplicates"))
     return read_back(spark, path, detail.columns)
 
 
+def pair_reports(stored: DataFrame) -> dict[str, DataFrame]:
+    """The reports that follow from the stored detail of :func:`reconciliation_run`, without another join."""
+    rows = stored.withColumnsRenamed({"txn_amount": "amount", "txn_status": "status"})
+    label, pairs = F.col("reconciliation_status"), rows.where("matched")
+    short = F.when(label == reconcile.PENDING, reconcile.PENDING_SHORT).when(label == reconcile.CONFLICT, reconcile.CONFLICT_SHORT).otherwise(label)
+    return {
+        "summary": reconcile.summary_of(rows.withColumn("reconciliation_status", short)),
+        "missing_payments": reconcile.missing_of(rows.where(label == reconcile.MISSING)),
+        "amount_mismatches": reconcile.mismatches_of(pairs.where("amount <> processed_amount")),
+        "processing_delays": delay.delays_of(pairs),
+    }
+
+
+def reconcile_saved_tables(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str, buckets: int = 64) -> DataFrame:
+    """Store log and settlements in buckets of ``transaction_id`` under ``out`` and reconcile the stored tables.
+
+    The shuffle is paid once, when the tables are written; this and every later join on the
+    id reads matching buckets side by side.  ``buckets`` should make buckets of a few hundred megabytes."""
+    name = "ledger_" + hashlib.md5(out.encode()).hexdigest()[:12]
+    for kind, df in (("log", tx), ("settlements", pay)):
+        save_table(df, table_dir(out, f"{kind}_by_id"), sort_by=["transaction_id"], bucket_by=["transaction_id"], buckets=buckets, table=f"{name}_{kind}")
+    return reconcile.reconcile(spark.table(f"{name}_log"), spark.table(f"{name}_settlements"), ordered=False, co_located=True)
+
+
 def failure_analysis_run(spark: SparkSession, tx: DataFrame, out: str, as_of: dt.datetime) -> DataFrame:
     """Write every failure breakdown (one folder per report) and the trend, segment
     and cohort reports beside it; return the long breakdown table."""
@@ -126,12 +151,12 @@ def _done_dates(spark: SparkSession, marker_path: str) -> set[dt.date]:
 
 
 def scheduled_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str,
-                                   first: dt.date, last: dt.date, batch_days: int = 92,
+                                   first: dt.date, last: dt.date, batch_days: int | None = None,
                                    redo: Collection[dt.date] = ()) -> DataFrame:
     """Reconcile each business date in ``[first, last]`` and write its short-label
     summary as one partition of ``<out>/daily_summary``.
 
-    Dates are processed in batches; after a batch's partitions are written, its
+    All open dates share one join, or ``batch_days`` at a time; after a batch's partitions are written, its
     dates are recorded in ``<out>/daily_done``.  A re-run skips recorded dates and
     redoes the rest, so a stop leaves neither gaps nor doubles (a half-written
     batch is simply replaced).  Dates in ``redo`` are done again even if recorded, for
@@ -140,8 +165,9 @@ def scheduled_daily_reconciliation(spark: SparkSession, tx: DataFrame, pay: Data
     done_path = table_dir(out, "daily_done")
     done = _done_dates(spark, done_path) - set(redo)
     todo = [d for d in _dates(first, last) if d not in done]
-    for i in range(0, len(todo), batch_days):
-        batch = todo[i:i + batch_days]
+    size = batch_days or max(1, len(todo))
+    for i in range(0, len(todo), size):
+        batch = todo[i:i + size]
         lo, hi = batch[0], batch[-1]
         # The time range reaches the scan as pushed filters (row groups outside it are
         # skipped); a log stored by date (``txn_date``) prunes whole partitions.

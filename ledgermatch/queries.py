@@ -258,6 +258,10 @@ def reconcile_after_changes(spark, root):
     return recon.reconcile(_tx(spark, root), current)
 
 
+def reconcile_saved_tables(spark, root):
+    return jobs.reconcile_saved_tables(spark, _tx(spark, root), _pay(spark, root), _out(spark, root, "reconcile_saved_tables"))
+
+
 def reconciliation_run(spark, root):
     return jobs.reconciliation_run(spark, _tx(spark, root), _pay(spark, root),
                                    _out(spark, root, "reconciliation_run"))

@@ -24,6 +24,8 @@ and splits a skewed file otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,16 +183,18 @@ def checked_payments(lines: DataFrame) -> DataFrame:
     return _payments(parse_lines(lines, PAY_FILES)).withColumn("reason", _pay_reason())
 
 
-def ingest_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Strict ingest: (valid typed rows with file_name and line_no, quarantine)."""
-    checked = checked_transactions(lines)
+def ingest_transactions(lines: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """Strict ingest: (valid typed rows with file_name and line_no, quarantine).
+
+    ``store`` can keep the parsed lines, so that both results read them instead of parsing the lines again."""
+    checked = store(checked_transactions(lines))
     valid = conform(checked.where(F.col("reason").isNull()), TXN_OUT + LINE_KEY)
     return valid, conform(checked.where(F.col("reason").isNotNull()), QUARANTINE_SCHEMA)
 
 
-def ingest_payments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Strict ingest of settlement files: (valid rows, quarantine)."""
-    checked = checked_payments(lines)
+def ingest_payments(lines: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """Strict ingest of settlement files: (valid rows, quarantine); ``store`` as for transactions."""
+    checked = store(checked_payments(lines))
     valid = conform(checked.where(F.col("reason").isNull()), PAY_OUT + LINE_KEY)
     return valid, conform(checked.where(F.col("reason").isNotNull()), QUARANTINE_SCHEMA)
 
