@@ -9,6 +9,7 @@ from ledgermatch.functions.columns import (
     count_where,
     delay_micros,
     delay_seconds,
+    full_hour,
     is_status,
     ntz_literal,
     pct,
@@ -28,6 +29,6 @@ from ledgermatch.functions.labels import (
 
 __all__ = [
     "amount_band", "amount_band_floor", "conform", "count_where", "delay_category",
-    "delay_micros", "delay_seconds", "is_status", "ntz_literal", "pct", "round_seconds", "rounded_ratio", "status_filter", "sum_where",
+    "delay_micros", "delay_seconds", "full_hour", "is_status", "ntz_literal", "pct", "round_seconds", "rounded_ratio", "status_filter", "sum_where",
     "time_segment", "weekday_name", "weekday_number",
 ]

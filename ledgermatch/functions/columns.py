@@ -74,6 +74,12 @@ def round_seconds(seconds: Column | str, places: int) -> Column:
     return F.round(_col(seconds), places)
 
 
+def full_hour(time: Column | str) -> Column:
+    """``time`` cut to the full hour.  It stays without a zone, so no session time zone shifts it."""
+    t = _col(time)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def ntz_literal(value: dt.datetime) -> Column:
     """A timestamp-without-zone literal.  Built from text, so the session and the
     Python process time zones cannot shift it."""

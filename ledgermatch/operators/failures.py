@@ -175,3 +175,27 @@ def failure_breakdowns(tx: DataFrame) -> DataFrame:
         pct(F.col("failed"), F.col("total"), 2))
     return conform(agg.withColumn("failure_rate_pct", rate),
                    "report string, dim_value string, total bigint, failed bigint, failure_rate_pct double")
+
+
+CAUSES = ["upi_app", "bank", "hour", "amount_band"]
+
+
+def failure_causes(tx: DataFrame) -> DataFrame:
+    """Does an app, bank, hour or amount band fail more often than its payments' other
+    conditions explain?  A ``failure_ratio`` above 1 says so.
+
+    Each row is expected to fail as often as all rows that share its other three causes, so an
+    app that is merely used at bad hours is not blamed.  The log is first reduced to one row per
+    combination of causes; all the rest works on these."""
+    cells = tx.groupBy("upi_app", "bank", F.hour("created_at").cast("string").alias("hour"), amount_band(F.col("amount")).alias("amount_band")).agg(
+        F.count(F.lit(1)).alias("total"), count_where(is_status("status", "FAILED")).alias("failed"))
+    views = F.array(*[F.struct(F.lit(cause).alias("cause"), F.col(cause).alias("dim_value"),
+                               F.array(*[c for c in CAUSES if c != cause]).alias("_others")) for cause in CAUSES])
+    alike = Window.partitionBy("cause", "_others")
+    expected = F.col("total") * F.sum("failed").over(alike) / F.sum("total").over(alike)
+    agg = (cells.select(F.inline(views), "total", "failed").withColumn("_expected", expected)
+           .groupBy("cause", "dim_value").agg(F.sum("total").alias("total"), F.sum("failed").alias("failed"),
+                                              F.sum("_expected").alias("expected_failed")))
+    ratio = F.when(F.col("expected_failed") > 0, F.col("failed") / F.col("expected_failed"))
+    return conform(agg.withColumn("failure_ratio", ratio), "cause string, dim_value string, total bigint, failed bigint, "
+                                                           "expected_failed double, failure_ratio double")

@@ -15,6 +15,7 @@
 * ``restate_daily_reconciliation``: redo the days whose outcomes late changes alter.
 * ``reconcile_delivered_files``: from delivered exports to outcomes per file.
 * ``load_inferred``: load files of unknown layout under the types found.
+* ``dispute_cases``: the work list of charges to dispute.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import conform, ntz_literal
-from ledgermatch.operators import (delay, duplicates, failures, flags, quality, reconcile, trends, upsert,
+from ledgermatch.operators import (cases, delay, duplicates, failures, flags, quality, reconcile, trends, upsert,
                                    users)
 from ledgermatch.plans.storage import exists, read_back, read_files, replace_files, replace_partitions, replace_table, save_table, table_dir
 from ledgermatch.schema import PAY_COLUMNS
@@ -294,3 +295,11 @@ def load_inferred(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     types = materialize(feed.inferred_types(lines))
     replace_table(feed.typed_fields(lines, types), table_dir(out, "inferred_fields"))
     return types
+
+
+def dispute_cases(spark: SparkSession, tx: DataFrame, pay: DataFrame, out: str) -> DataFrame:
+    """Write the list of disputed charges to ``<out>/dispute_cases``, replacing the one before."""
+    path = table_dir(out, "dispute_cases")
+    found = cases.dispute_cases(tx, pay)
+    replace_table(found, path)
+    return read_back(spark, path, found.columns)

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch import session
-from ledgermatch.operators import (delay, duplicates, failures, flags, model, quality, recovery, reports, sampling,
+from ledgermatch.operators import (cases, delay, duplicates, failures, flags, model, quality, recovery, reports, sampling,
                                    trends, upsert, users)
 from ledgermatch.operators import reconcile as recon
 from ledgermatch.plans import jobs
@@ -253,6 +253,18 @@ def ledger_balance(spark, root):
     return recovery.ledger_balance(_tx(spark, root), _pay(spark, root))
 
 
+def dispute_cases(spark, root):
+    return jobs.dispute_cases(spark, _tx(spark, root), _pay(spark, root), _out(spark, root, "dispute_cases"))
+
+
+def issue_lifetimes(spark, root):
+    return cases.issue_lifetimes(_tx(spark, root), upsert.settlement_history(_pay(spark, root), read_changes(spark, root)))
+
+
+def peak_open_payments(spark, root):
+    return cases.peak_open_payments(_tx(spark, root), _pay(spark, root))
+
+
 def reconcile_after_changes(spark, root):
     current = upsert.apply_changes(_pay(spark, root), read_changes(spark, root))
     return recon.reconcile(_tx(spark, root), current)
@@ -382,6 +394,10 @@ def top_failing_merchants(spark, root):
     return failures.top_failing_merchants(_tx(spark, root))
 
 
+def failure_causes(spark, root):
+    return failures.failure_causes(_tx(spark, root))
+
+
 def failure_analysis_run(spark, root):
     return jobs.failure_analysis_run(spark, _tx(spark, root), _out(spark, root, "failure_analysis_run"), AS_OF)
 
@@ -505,6 +521,12 @@ def stream_delay_sla_breaches(spark, root):
     return live.sla_breaches(spark, out)
 
 
+def stream_master_reconciliation(spark, root):
+    out = _stream(spark, root, "stream_master_reconciliation",
+                  lambda o, c: live.start_master_reconciliation(spark, root, o, c))
+    return live.hourly_outcomes(spark, out)
+
+
 def status_crosstab(spark, root):
     return recon.status_crosstab(_tx(spark, root), _pay(spark, root))
 

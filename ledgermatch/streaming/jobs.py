@@ -15,15 +15,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ledgermatch.functions import (conform, count_where, delay_micros, delay_seconds, is_status, ntz_literal, pct,
+from ledgermatch.functions import (conform, count_where, delay_micros, delay_seconds, full_hour, is_status, ntz_literal, pct,
                                    round_seconds, status_filter)
 from ledgermatch.operators import duplicates, reconcile, upsert
 from ledgermatch.plans.storage import exists, read_files, replace_files, replace_partitions
 from ledgermatch.schema import CHANGE_SCHEMA, FEED_SCHEMA, PAY_SCHEMA, TXN_SCHEMA
 from ledgermatch.session import materialize
 from ledgermatch.sources import feed
-from ledgermatch.streaming.runtime import (BUCKET, BucketedRecompute, bucket_of,
+from ledgermatch.streaming.runtime import (BATCH, BUCKET, BucketedRecompute, bucket_of,
                                            stream_table, tagged, write_batch)
 
 
@@ -35,6 +36,9 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str = "appe
     return writer.start()
 
 
+SETTLEMENT_BUCKETS = 64
+
+
 # ------------------------------------------------------------------ feed ingest
 
 def start_ingest_feed_files(spark: SparkSession, folder: str, out: str, checkpoint: str,
@@ -154,6 +158,82 @@ def duplicate_flags(spark: SparkSession, out: str) -> DataFrame:
     return job.result(spark, DUPLICATE_COLUMNS)
 
 
+OUTCOMES_SCHEMA = "txn_hour timestamp_ntz, reconciliation_status string, record_count bigint, total_amount_inr decimal(22,2)"
+VERSION_COLUMNS = ["version", "changed_at", "change_id", "op", *upsert.VALUE_COLS]
+
+
+def _settlement_moves(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """What a micro-batch changes in the settlements: the version that now holds of each payment it
+    names, and a row that takes the payment away from the transaction it belonged to before.
+
+    All versions are kept at ``path``, each in the part of its micro-batch.  The state before the
+    batch is read from earlier parts only, so a replay gives the same changes."""
+    versions = batch.where("_src = 'pay' OR _src = 'change' AND version > 0").select(
+        "payment_id", F.coalesce("version", F.lit(0)).alias("version"), *VERSION_COLUMNS[1:])
+    write_batch(versions.withColumn(BUCKET, bucket_of(["payment_id"], SETTLEMENT_BUCKETS)), path, batch_id, [BUCKET])
+    touched = versions.select("payment_id", bucket_of(["payment_id"], SETTLEMENT_BUCKETS).alias(BUCKET)).distinct()
+    stored = spark.read.schema(StructType(versions.schema.fields).add(BATCH, "long").add(BUCKET, "integer")).parquet(path)
+    newest = F.struct(*VERSION_COLUMNS)
+    states = (stored.where(F.col(BATCH) <= batch_id).join(touched, ["payment_id", BUCKET], "left_semi").groupBy("payment_id")
+              .agg(F.max(F.when(F.col(BATCH) < batch_id, newest)).alias("old"), F.max(newest).alias("new")))
+    now = F.struct(F.col("new.transaction_id").alias("link"), (F.coalesce("new.op", F.lit("")) != "DELETE").alias("live"),
+                   F.col("new.processed_amount").alias("processed_amount"), F.col("new.payment_status").alias("payment_status"))
+    gone = F.struct(F.when(F.col("old.transaction_id") != F.coalesce("new.transaction_id", F.lit("\0")), F.col("old.transaction_id")).alias("link"),
+                    F.lit(False).alias("live"), F.lit(None).cast("decimal(12,2)").alias("processed_amount"), F.lit(None).cast("string").alias("payment_status"))
+    return states.select("payment_id", F.inline(F.array(now, gone))).where("link IS NOT NULL").withColumn("seq", F.lit(batch_id).cast("bigint"))
+
+
+def _outcomes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and money per transaction, hour and outcome, from log rows and settlement changes."""
+    held = tables["pay"].groupBy("link", "payment_id").agg(F.max(F.struct("seq", "live", "processed_amount", "payment_status")).alias("now"))
+    pay = held.where("now.live").select(F.col("link").alias("transaction_id"), "now.processed_amount", "now.payment_status")
+    return (reconcile.labelled(tables["txn"], pay, short=True)
+            .groupBy("link", full_hour("created_at").alias("txn_hour"), "reconciliation_status")
+            .agg(F.count(F.lit(1)).alias("record_count"), F.sum("amount").alias("total_amount_inr")))
+
+
+def outcome_recompute(out: str) -> BucketedRecompute:
+    return BucketedRecompute(
+        state_dir=os.path.join(out, "state"), result_dir=os.path.join(out, "outcomes"),
+        sources={"txn": ["link"], "pay": ["link"]},
+        columns={"txn": ["link", "transaction_id", "amount", "status", "created_at"],
+                 "pay": ["link", "payment_id", "seq", "live", "processed_amount", "payment_status"]},
+        result_key=["link"], compute=_outcomes)
+
+
+def start_master_reconciliation(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                                max_files: int | None = None, once: bool = True) -> StreamingQuery:
+    """Real-time master reconciliation: the outcome of every transaction, kept current while log
+    rows, settlements and processor changes stream in, in any order.
+
+    A micro-batch first finds which transactions gain, lose or keep a changed settlement, then
+    judges these and its own log rows anew from their full history.  Log rows without an id can
+    match nothing; a hash of their values spreads them.  :func:`hourly_outcomes` reads the figures."""
+    changes = tagged(stream_table(spark, folder, "settlement_changes", CHANGE_SCHEMA, max_files), "change")
+    rows = _log_and_settlements(spark, folder, max_files).unionByName(changes, allowMissingColumns=True)
+    job = outcome_recompute(out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        moves = _settlement_moves(batch.sparkSession, batch, batch_id, os.path.join(out, "versions"))
+        own = F.concat(F.lit("\0"), F.xxhash64("user_id", "amount", "status", "created_at").cast("string"))
+        log = batch.where("_src = 'txn'").select(
+            F.coalesce("transaction_id", own).alias("link"), "transaction_id", "amount", "status", "created_at", "_src")
+        job(log.unionByName(tagged(moves, "pay"), allowMissingColumns=True), batch_id)
+
+    return _start(rows, "master_reconciliation", checkpoint, handle, once=once)
+
+
+def hourly_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """Reconciled rows and their money per hour of initiation and outcome, as of the last micro-batch."""
+    job = outcome_recompute(out)
+    if not exists(spark, job.result_dir):
+        return spark.createDataFrame([], OUTCOMES_SCHEMA)
+    rows = job.result(spark, ["txn_hour", "reconciliation_status", "record_count", "total_amount_inr"])
+    return conform(rows.groupBy("txn_hour", "reconciliation_status").agg(
+        F.sum("record_count").alias("record_count"), F.sum("total_amount_inr").alias("total_amount_inr")), OUTCOMES_SCHEMA)
+
+
 # ------------------------------------------------------------------ streaming aggregation
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, upi_app string, total bigint, failed bigint, failure_rate_pct double"
@@ -166,9 +246,7 @@ def start_hourly_failure_rate(spark: SparkSession, folder: str, out: str, checkp
     micro-batch's changed windows replace their rows in ``<out>/hourly`` (one
     partition per day of the window)."""
     rows = stream_table(spark, folder, "txn_log", TXN_SCHEMA, max_files).where(F.col("created_at").isNotNull())
-    c = F.col("created_at")
-    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-    agg = rows.groupBy(hour.alias("window_start"), "upi_app").agg(
+    agg = rows.groupBy(full_hour("created_at").alias("window_start"), "upi_app").agg(
         F.count(F.lit(1)).alias("total"), count_where(is_status("status", "FAILED")).alias("failed"))
     path = os.path.join(out, "hourly")
 
@@ -198,9 +276,6 @@ def hourly_failure_rate(spark: SparkSession, out: str) -> DataFrame:
     return conform(spark.read.parquet(path), HOURLY_SCHEMA)
 
 
-SETTLEMENT_BUCKETS = 64
-
-
 def start_settlement_upsert(spark: SparkSession, folder: str, settlements: DataFrame, out: str,
                             checkpoint: str, max_files: int | None = None, once: bool = True) -> StreamingQuery:
     """Continuous merge of the change feed into ``<out>/current`` (bucketed by payment).

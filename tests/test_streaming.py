@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermatch.functions import full_hour
 from ledgermatch.operators import duplicates, reconcile, upsert
 from ledgermatch.sources.tables import read_changes, read_settlements, read_transactions
 from ledgermatch.streaming import jobs as live
@@ -120,6 +121,14 @@ def test_hourly_failure_rate_stream(spark, tables, split_tables):
     assert got.count() == tx.select(F.date_trunc("hour", "created_at"), "upi_app").distinct().count()
 
 
+def test_master_reconciliation_stream(spark, tables, split_tables):
+    out = _run_twice(spark, split_tables,
+                     lambda i, o, c: live.start_master_reconciliation(spark, i, o, c, max_files=1))
+    rows = reconcile.labelled(tables[0], upsert.apply_changes(tables[1], tables[2]), short=True)
+    expected = rows.groupBy(full_hour("created_at"), "reconciliation_status").agg(F.count(F.lit(1)), F.sum("amount"))
+    assert spark_rows(live.hourly_outcomes(spark, out)) == spark_rows(expected)
+
+
 def test_streams_read_a_table_kept_as_a_folder(spark, tables):
     tx, pay, _ = tables
     root, out = tempfile.mkdtemp(prefix="folders-"), tempfile.mkdtemp(prefix="stream-out-")
