@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 from ledgermatch.llm.text_arrays import slices
 
 CACHED_CHUNKS = 250_000
+CACHED_FITS = 2_000_000
 
 
 class WordEncoder:
@@ -55,6 +56,8 @@ class WordEncoder:
 
     def encode(self, words: set[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word with its tokens, in the order of a depth-first walk over their trie."""
+        if sum(map(len, self.fits.values())) > CACHED_FITS:
+            self.fits.clear()
         ids, fits, longest = self.ids, self.fits, self.longest
         # The way from the root to the present node: per prefix, its last token, where that
         # starts, and what is known of the tokens after it.  The first entry is the empty prefix.
@@ -105,13 +108,14 @@ class TextEncoder:
         self.words = WordEncoder(model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]], model["end_of_word_suffix"])
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.names = {str(i): token for token, i in (model["vocab"] | self.special).items()}
         self.markers = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         # The vocabulary writes each byte as a printable character: its own if it has one, else one from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.known: dict[str, tuple[str, str, int]] = {}
-        self.older: dict[str, tuple[str, str, int]] = {}
+        self.known: dict[str, tuple[str, int]] = {}
+        self.older: dict[str, tuple[str, int]] = {}
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode the chunks not met lately.  The memory of chunks is bounded, not the chunks:
@@ -124,15 +128,15 @@ class TextEncoder:
         for chunk in chunks - self.known.keys():
             normal = chunk.lower() if chunk.isascii() else self.normalize(chunk)
             spelled[chunk] = [w if w.isascii() and w.isprintable() else "".join([letters[b] for b in w.encode()]) for w in self.split(normal)]
-        encoded = {w: (" ".join([str(ids[t]) for t in tokens]), " ".join(tokens), len(tokens))
+        encoded = {w: (" ".join([str(ids[t]) for t in tokens]), len(tokens))
                    for w, tokens in self.words.encode(set().union(*spelled.values()))}
         for chunk, words in spelled.items():
             found = [encoded[w] for w in words]
             self.known[chunk] = found[0] if len(found) == 1 else (
-                " ".join([f[0] for f in found]), " ".join([f[1] for f in found]), sum([f[2] for f in found]))
+                " ".join([f[0] for f in found]), sum([f[1] for f in found]))
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """Number of tokens, their ids and their decoded text (both joined by spaces) of every text."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[int, str]]:
+        """Number of tokens and their ids, joined by spaces, of every text."""
         split = []
         for text in texts:
             # No token spans white space, so what stands between is encoded once wherever it recurs.
@@ -140,11 +144,16 @@ class TextEncoder:
             split.append([c for i, part in enumerate(parts) for c in ([part] if i % 2 else part.replace("\n", " ").split(" "))])
         self._learn(set().union(*split) - self.special.keys())
         known = self.known
-        known.update({marker: (str(i), marker, 1) for marker, i in self.special.items()})
+        known.update({marker: (str(i), 1) for marker, i in self.special.items()})
         for chunks in split:
-            found = [f for f in map(known.__getitem__, chunks) if f[2]]
-            ids, tokens, counts = zip(*found) if found else ((), (), ())
-            yield sum(counts), " ".join(ids), " ".join(tokens)
+            found = [f for f in map(known.__getitem__, chunks) if f[1]]
+            ids, counts = zip(*found) if found else ((), ())
+            yield sum(counts), " ".join(ids)
+
+    def decode(self, ids: str) -> str:
+        """The text that ids stand for: their tokens joined by spaces, as the vocabulary marks no word ends to restore.
+        An id that the vocabulary lacks is an error."""
+        return " ".join(map(self.names.__getitem__, ids.split()))
 
 
 @lru_cache(maxsize=1)
@@ -169,13 +178,29 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         encoder = _encoder(tokenizer_file)
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = list(encoder.encode([t or "" for t in part.column("text").to_pylist()]))
-                texts = [[r[i] for r in rows] for i in (1, 2)]
+                counts, ids = zip(*encoder.encode([t or "" for t in part.column("text").to_pylist()]))
+                texts = [ids, [encoder.decode(i) for i in ids]]
                 if digests:
                     texts = [[hashlib.sha256(t.encode()).hexdigest() for t in column] for column in texts]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([r[0] for r in rows], pa.int64()),
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()),
                                                   *[pa.array(t, pa.string()) for t in texts]], ["doc_id", "n_tokens", *columns])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(encode, f"doc_id {id_type}, n_tokens bigint, {columns[0]} string, {columns[1]} string"))
+
+
+def decode_ids(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """The way back from :func:`encode_texts`: ``doc_id`` and the ``text`` that its ids stand for.
+
+    NULL or empty ids give an empty text; repeated rows are decoded alike; other columns are ignored."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_file)
+        for batch in batches:
+            for part in slices(batch, "ids"):
+                texts = [encoder.decode(i or "") for i in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return (encoded.select(F.col(id_col).alias("doc_id"), F.col(ids_col).alias("ids"))
+            .mapInArrow(decode, f"doc_id {encoded.schema[id_col].dataType.simpleString()}, text string"))

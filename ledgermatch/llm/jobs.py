@@ -17,8 +17,10 @@ from ledgermatch.llm import repeated_lines as repeated
 from ledgermatch.llm import bpe, language, quality, repeated_passages, source_mix, url_filter
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-# Domains known for spam pages; they and their subdomains are blocked where no rule fits.
-BLOCKED_HOSTS = ("casino-win.example.com", "cheap-pills.example.com", "spam-farm.example.org")
+# Names of spam sites, which come back under other top-level domains.  Their domains and all
+# subdomains are blocked where no rule fits.
+SPAM_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+BLOCKED_HOSTS = [f"{site}.example.{top}" for site in SPAM_SITES for top in ("com", "net", "org")]
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.columns import bounded_sample
+from ledgermatch.llm.columns import balanced_sample
 from ledgermatch.llm.text_arrays import mixed, slices, utf8
 
 BUCKETS, DIMENSIONS, LONGEST = 1 << 12, 16, 4
@@ -100,14 +100,15 @@ def languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text
               training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Language of every text: ``doc_id``, ``lang_pred``, ``score`` and ``accepted``.
 
-    Learns from the texts and languages of ``labelled``, of which a sample by hashed text
-    of about ``training_rows`` is used; rows without a text or language teach nothing.
+    Learns from the texts and languages of ``labelled``, of which about ``training_rows``
+    different texts are used, equally many of each language as far as it has them; rows
+    without a text or language teach nothing.
     ``accepted`` tells whether the score is high enough for 99% of such predictions to be
     right.  A text that is NULL or has no letter, and every text if there is nothing to
     learn from, gets ``und`` with score 0, not accepted.  Repeated rows are judged alike.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sample = bounded_sample(known, "text", training_rows).mapInArrow(_shares, "lang string, shares binary").toArrow().sort_by([("lang", "ascending"), ("shares", "ascending")])
+    sample = balanced_sample(known, "lang", "text", training_rows).mapInArrow(_shares, "lang string, shares binary").toArrow().sort_by([("lang", "ascending"), ("shares", "ascending")])
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if not sample.num_rows:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))

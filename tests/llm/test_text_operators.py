@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgermatch.llm.columns import balanced_sample
 from ledgermatch.llm import (bpe, chat_format, edit_fingerprints, exact_duplicates, language, near_duplicates, quality,
                              repeated_lines, source_mix, url_filter)
 
@@ -110,7 +111,11 @@ def test_tokens_equal_those_of_the_library(spark, odd, empty):
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert (row.n_tokens, row.ids) == (len(ids), " ".join(map(str, ids)))
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
-    assert bpe.encode_texts(odd, path).count() == 9 and bpe.encode_texts(empty, path).count() == 0
+    encoded = bpe.encode_texts(odd, path)
+    assert encoded.count() == 9 and bpe.encode_texts(empty, path).count() == 0
+    decoded = {(r.doc_id, r.text) for r in bpe.decode_ids(encoded, path).collect()}
+    assert decoded == {(r.doc_id, r.decoded) for r in encoded.collect()}
+    assert bpe.decode_ids(encoded.withColumn("ids", F.lit(None).cast("string")), path).select("text").distinct().collect() == [("",)]
 
 
 def test_fingerprints_measure_edits(spark, odd, empty):
@@ -140,6 +145,15 @@ def test_language_is_learned(spark, odd, empty):
     assert {r.lang_pred for r in language.languages(odd, docs.limit(0)).collect()} == {"und"} and language.languages(empty, docs).count() == 0
 
 
+def test_language_sample_holds_rare_languages_and_no_copies(spark):
+    docs = spark.range(20_000).select(F.concat(F.lit("text "), F.when(F.col("id") < 9_000, 0).otherwise(F.col("id"))).alias("text"),
+                                      F.when(F.col("id") % 1_000 == 999, "rare").otherwise("common").alias("lang"))
+    drawn = balanced_sample(docs, "lang", "text", 1_000)
+    sizes = {r.lang: r["count"] for r in drawn.groupBy("lang").count().collect()}
+    assert 8 <= sizes["rare"] <= 12 and 400 < sizes["common"] < 600
+    assert drawn.distinct().count() == drawn.count()
+
+
 def test_mix_meets_targets(spark, odd, empty):
     docs = spark.createDataFrame([(i, prose(i, 5 + i % 90), ["a", "b", "c", None][min(3, i % 7)]) for i in range(400)], "doc_id bigint, text string, source string")
     rows = source_mix.mix_sources(docs).collect()
