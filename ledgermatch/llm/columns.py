@@ -53,9 +53,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 def balanced_sample(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
     """About ``size`` rows with distinct values of ``key``, equally many of each ``group``, or all of a
-    group that has fewer.  However many copies a value has, one of them is taken."""
+    group that has fewer.  However many copies a value has, one of them is taken.
+
+    One row per group is broadcast, so that ``rows`` are not shuffled: groups are meant to be the
+    classes of a model, which the driver holds anyway."""
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 40))
     shares = rows.groupBy(group).agg(F.approx_count_distinct(draw).alias("_distinct"))
     each = F.lit(float(size)) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
-    chosen = rows.join(shares.withColumn("_each", each), group).where(draw < F.col("_each") / F.col("_distinct") * F.lit(1 << 40))
+    chosen = rows.join(F.broadcast(shares.withColumn("_each", each)), group).where(draw < F.col("_each") / F.col("_distinct") * F.lit(1 << 40))
     return chosen.select(*rows.columns).dropDuplicates([group, key])
