@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.columns import WORD, row_key, text_or_empty, unused
@@ -87,7 +87,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     key, repeated = unused(docs, "_key"), unused(docs, "_repeated")
     found = repeated_lines(docs, id_col, text_col).toDF(key, repeated)
     marked = docs.withColumn(key, row_key(id_col, text_col)).join(found, key, "left")
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.array_join(F.filter(lines, lambda t, i: ~F.array_contains(F.col(repeated), i)), "\n")
+
+    def without_repeated(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    # As an argument of the function the lines are split once for a text, not once for each line.
+    kept = F.get(F.transform(F.array(F.split(F.col(text_col), "\n")), without_repeated), F.lit(0))
     return marked.select(*[F.when(F.col(repeated).isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "n_removed"],
                          F.coalesce(F.size(repeated), F.lit(0)).alias("n_removed"))
