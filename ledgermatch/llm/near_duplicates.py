@@ -13,7 +13,8 @@ central one, which shares buckets with the most texts: variants that resemble on
 other meet that original.  Pairs with enough equal draws are verified on the texts, and links
 join into groups, whatever their size, by connected components.  In the following rounds only
 buckets that still hold several groups are looked at; there a text meets its nearest ones of other groups.
-The rounds end when one finds no further link.  Large buckets are dealt to blocks, in another way in every round.
+Large buckets are dealt to blocks, in another way in every round.  When a round finds few links, a last pass compares
+all texts that share a bucket, look near by sketch and are still in different groups, so no link between groups is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.columns import first_with_key, row_key, text_or_empty
@@ -43,6 +44,10 @@ LEAST_EQUAL = 23
 NEAREST = 8
 # Texts of a bucket that are compared with each other in one place.
 BLOCK = 1 << 12
+# Bytes of text of a bucket that are compared in one place.
+BLOCK_BYTES = 1 << 22
+# Rounds go on while at least one compared pair in so many is a link.
+PAIRS_A_LINK = 10
 # ASCII capitals count as small letters.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -159,16 +164,75 @@ def _nearest_of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                         found[1].append(start + other)
         return pa.RecordBatch.from_arrays([rows["text"].take(pa.array(side, pa.int64())).combine_chunks() for side in found], ["text", "other"])
 
+    for rows in _whole_blocks(batches):
+        yield compared(rows)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of one or more whole blocks."""
     waiting = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = rows if waiting is None else pa.concat_tables([waiting, rows])
         last = int(np.searchsorted(rows["block"].to_numpy(), rows["block"][-1].as_py())) if rows.num_rows else 0
         if last:
-            yield compared(rows.slice(0, last))
+            yield rows.slice(0, last)
         waiting = rows.slice(last)
     if waiting is not None and waiting.num_rows:
-        yield compared(waiting)
+        yield waiting
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for rows in _whole_blocks(batches):
+        blocks = rows["block"].to_numpy()
+        edges = np.append(np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1)), len(blocks))
+        for start, end in zip(edges, edges[1:]):
+            yield rows.slice(start, end - start)
+
+
+def _near_others(draws: np.ndarray, groups: np.ndarray, row: int, band: int) -> np.ndarray:
+    """Texts of other groups near to that of ``row`` by sketch.  Texts that share several buckets meet in the first one only."""
+    others = np.flatnonzero(groups != groups[row])
+    equal = draws[others] == draws[row]
+    others, equal = others[near := equal.sum(1) >= LEAST_EQUAL], equal[near]
+    return others[equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band]
+
+
+def _with_near_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of texts that have near ones in other groups of their block."""
+    for rows in _each_block(batches):
+        draws, groups = _matrix(rows["draws"]), np.unique(rows["group"].to_pylist(), return_inverse=True)[1]
+        near, band = np.zeros(len(draws), bool), rows["band"][0].as_py()
+        for row in np.flatnonzero(rows["asks"].to_numpy()):
+            others = _near_others(draws, groups, row, band)
+            near[others] = True
+            near[row] |= len(others) > 0
+        yield from rows.select(["key", "text"]).filter(pa.array(near)).to_batches()
+
+
+def _links_of_groups(rows: pa.Table, weights: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between the groups of a block, by the true similarity of all near texts.  Groups that a link joins are one from then on."""
+    draws, groups = _matrix(rows["draws"]), np.unique(rows["group"].to_pylist(), return_inverse=True)[1]
+    text, run, weight = _weighted(rows["content"].combine_chunks(), weights)
+    runs, run = np.unique(run, return_inverse=True)
+    size = np.bincount(text, minlength=len(draws))
+    start, total = np.cumsum(size) - size, np.bincount(text, weight, len(draws))
+    own = np.zeros(len(runs))
+    for row in np.flatnonzero(rows["asks"].to_numpy()):
+        others = _near_others(draws, groups, row, rows["band"][0].as_py())
+        if not len(others):
+            continue
+        mine = slice(start[row], start[row] + size[row])
+        own[run[mine]] = weight[mine]
+        pair = np.repeat(np.arange(len(others)), size[others])
+        place = np.arange(len(pair)) + np.repeat(start[others] - np.cumsum(size[others]) + size[others], size[others])
+        shared = np.bincount(pair, np.minimum(weight[place], own[run[place]]), len(others))
+        own[run[mine]] = 0
+        union = total[others] + total[row] - shared
+        for other in others[(shared >= similarity * union)]:
+            if groups[other] != groups[row]:
+                groups[groups == groups[other]] = groups[row]
+                yield row, other
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
@@ -201,6 +265,44 @@ def _near_pairs(members: DataFrame, number: int) -> DataFrame:
     return _ordered_pairs(dealt.repartition("block").sortWithinPartitions("block", "text").mapInArrow(_nearest_of_others, "text string, other string"))
 
 
+def _dealt(rows: DataFrame, size: str, limit: int) -> DataFrame:
+    """Rows with a ``block``, such that every text that asks meets every text of its bucket in some block.
+
+    The askers and all texts of a bucket are each dealt to parts of about ``limit`` in the sum of ``size``; a block is a part of both."""
+    parts = rows.groupBy("key").agg(F.expr(f"1 + coalesce(sum(if(asks, {size}, 0)), 0) div {limit} AS down"), F.expr(f"1 + sum({size}) div {limit} AS across"))
+    placed = rows.join(parts, "key").withColumns({"row": F.expr("pmod(xxhash64(text, 1), down)"), "column": F.expr("pmod(xxhash64(text, 2), across)")})
+    asked = "transform(sequence(0L, down - 1), r -> struct(r AS row, column AS column, asks AND r = row AS asks))"
+    asking = "transform(sequence(0L, across - 1), c -> struct(row AS row, c AS column, asks AS asks))"
+    return (placed.withColumn("cell", F.explode(F.expr(f"if(asks, array_union({asked}, {asking}), {asked})")))
+            .select(*[c for c in rows.columns if c != "asks"], "cell.asks", F.xxhash64("key", "cell.row", "cell.column").alias("block")))
+
+
+def _remaining_links(members: DataFrame, pool: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that join all groups with linked texts in a common bucket.
+
+    Sketches tell which texts have near ones in other groups; only these are read, once for each block and not for each pair."""
+    # Texts of a bucket's largest group are found by the others.
+    largest = members.groupBy("key", "group").count().groupBy("key").agg(F.max(F.struct("count", "group")).alias("most"))
+    rows = members.join(largest, "key").select("key", "text", "group", "draws", (F.col("group") != F.col("most.group")).alias("asks"),
+                                               (F.array_position(_band_keys(), F.col("key")) - 1).alias("band"))
+    near = _dealt(rows, "1", BLOCK).repartition("block").sortWithinPartitions("block").mapInArrow(_with_near_others, "key bigint, text string").distinct()
+    texts = pool.select(F.col("node").alias("text"), F.col("text").alias("content"))
+    sized = materialize(rows.join(near, ["key", "text"]).join(texts.select("text", F.octet_length("content").alias("bytes")), "text"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_block(batches):
+            found = np.array(list(_links_of_groups(block, weights, similarity)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([block["text"].take(pa.array(side)).combine_chunks() for side in found.T], ["a", "b"])
+
+    dealt = _dealt(sized, "bytes", BLOCK_BYTES).drop("key", "bytes").join(texts, "text")
+    return materialize(dealt.repartition("block").sortWithinPartitions("block", "text").mapInArrow(link, "a string, b string"))
+
+
+def _band_keys() -> Column:
+    """The buckets of a text, one for each band of its ``draws``."""
+    return F.array(*[F.xxhash64(F.substring("draws", 1 + 2 * ROWS * band, 2 * ROWS), F.lit(band)) for band in range(BANDS)])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with its group of near-duplicates.
 
@@ -225,8 +327,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     drawn = materialize(docs.withColumn("text_md5", F.md5("text")).mapInArrow(sample, f"doc_id {id_type}, text_md5 string, draws binary"))
     # Node of the link graph: a distinct text.
     texts = drawn.groupBy(F.col("text_md5").alias("text")).agg(F.first("draws").alias("draws"))
-    bands = F.array(*[F.xxhash64(F.substring("draws", 1 + 2 * ROWS * band, 2 * ROWS), F.lit(band)) for band in range(BANDS)])
-    keys = texts.select("text", F.explode(bands).alias("key"))
+    keys = texts.select("text", F.explode(_band_keys()).alias("key"))
     shared = materialize(keys.join(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"))
     crowds = shared.groupBy("text").agg(F.sum("size").alias("crowd")).join(texts, "text")
     members = materialize(shared.join(crowds, "text").withColumn("group", F.lit(None).cast("string")))
@@ -249,14 +350,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups, compared, number = pairs.limit(0).toDF("node", "component"), pairs, 1
     while True:
         links = linked(pairs)
-        if number > 1 and links.isEmpty():
-            break
         # Earlier groups enter as links to their smallest text.
         groups = materialize(connected_components(links.union(groups), "a", "b"))
         # Groups only grow, so a bucket that holds a single one is never looked at again.
         members = _unsettled(members, groups)
+        if number > 1 and links.count() * PAIRS_A_LINK <= pairs.count():
+            break
         pairs = materialize(_near_pairs(members, number).join(compared, ["a", "b"], "left_anti"))
         compared, number = compared.union(pairs), number + 1
+    links = _remaining_links(members, pool, weights, similarity)
+    if not links.isEmpty():
+        groups = materialize(connected_components(links.union(groups), "a", "b"))
     groups = groups.withColumnRenamed("node", "text_md5")
     grouped = materialize(drawn.drop("keys").join(groups, "text_md5", "left").withColumn("component", F.coalesce("component", "text_md5")))
     sizes = grouped.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
