@@ -31,6 +31,8 @@ FLAG = "Suspected Duplicate"
 GROUP = ["user_id", "amount"]
 ORDER_HEAD = ["created_at", "transaction_id", "status"]
 COPIES = "_copies"
+# All that the order of a group and the reports on its flagged rows depend on.
+CHARGE_COLUMNS = ["transaction_id", *GROUP, "status", "created_at"]
 
 
 def time_bucket(ts: Column, width_s: int) -> Column:
@@ -81,8 +83,8 @@ def with_recent_previous(rows: DataFrame, carry: list[str], window_s: int) -> Da
             .where("_later = 0").drop("_later", "_bucket"))
 
 
-def sequenced(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
-    """Distinct log rows in (payer, amount) groups with their copy count and the
+def sequenced(tx: DataFrame, window_s: int = WINDOW_S, columns: list[str] = TXN_COLUMNS) -> DataFrame:
+    """Distinct log rows, as told apart by ``columns``, in (payer, amount) groups with their copy count and the
     time, id and status of the previous distinct row, if that is recent.
 
     Order within a group: created_at, transaction_id, status (NULLs last), then the
@@ -91,7 +93,7 @@ def sequenced(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     duplicate; later copies follow an identical row 0 s earlier, so they are flagged
     whenever ``created_at`` is known.
     """
-    distinct_rows = tx.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
+    distinct_rows = tx.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
     seq = with_recent_previous(distinct_rows, ["created_at", "transaction_id", "status"], window_s)
     gap = delay_micros(F.col("prev_created_at"), F.col("created_at"))
     return (seq.withColumn("_gap", gap)
@@ -123,7 +125,7 @@ def flagged_rows(seq: DataFrame) -> DataFrame:
 def suspected_duplicates(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Rows logged less than ``window_s`` after the previous row of the same payer
     and amount."""
-    rows = flagged_rows(sequenced(tx, window_s)).select(
+    rows = flagged_rows(sequenced(tx, window_s, CHARGE_COLUMNS)).select(
         "transaction_id", "user_id", "amount", "status", "created_at",
         F.col("prev_created_at").alias("prev_txn_time"), _seconds(F.col("_gap")).alias("seconds_apart"),
         F.lit(FLAG).alias("flag"))
@@ -144,7 +146,7 @@ def suspected_duplicate_count(tx: DataFrame, window_s: int = WINDOW_S) -> DataFr
 def double_charges(tx: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Suspected duplicates where the flagged row and the row before it both
     succeeded: money likely taken twice."""
-    rows = flagged_rows(sequenced(tx, window_s)).where(
+    rows = flagged_rows(sequenced(tx, window_s, CHARGE_COLUMNS)).where(
         is_status("status", "SUCCESS") & is_status("prev_status", "SUCCESS"))
     return conform(rows.select("transaction_id", "prev_transaction_id", "user_id", "amount", "created_at",
                                _seconds(F.col("_gap")).alias("seconds_apart")),
