@@ -135,7 +135,7 @@ def duplicate_recompute(out: str) -> BucketedRecompute:
     return BucketedRecompute(
         state_dir=os.path.join(out, "state"), result_dir=os.path.join(out, "flags"),
         sources={"txn": ["user_id", "amount"]},
-        columns={"txn": list(TXN_SCHEMA.fieldNames())},
+        columns={"txn": duplicates.CHARGE_COLUMNS},
         result_key=["user_id", "amount"],
         compute=lambda t: duplicates.suspected_duplicates(t["txn"]))
 
@@ -322,31 +322,44 @@ def current_settlements(spark: SparkSession, out: str) -> DataFrame:
                        "payment_status string, processed_at timestamp_ntz")
 
 
-# ------------------------------------------------------------------ stream-stream joins
+# ------------------------------------------------------------------ matching pairs
 
-def _joined(spark: SparkSession, folder: str, max_files: int | None, success_failed: bool) -> DataFrame:
-    tx = stream_table(spark, folder, "txn_log", TXN_SCHEMA, max_files).where(F.col("transaction_id").isNotNull())
-    pay = stream_table(spark, folder, "settlements", PAY_SCHEMA, max_files).where(
-        F.col("transaction_id").isNotNull())
-    if success_failed:
-        tx = tx.where(status_filter("status", "SUCCESS"))
-        pay = pay.where(status_filter("payment_status", "FAILED"))
-    return tx.join(pay, "transaction_id", "inner")
+MATCH_COLUMNS = {"txn": ["transaction_id", "user_id", "amount", "upi_app", "bank", "created_at"],
+                 "pay": ["transaction_id", "payment_id", "processed_at"]}
+
+
+def _new_pairs(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Matching pairs of log row and settlement of which the later one arrived in this micro-batch.
+
+    Both sides are kept in tables under ``state``, each micro-batch as its own part, so memory does not
+    grow with the stream.  Only parts up to this one are read, so a replay gives the same pairs."""
+    sides = {}
+    for src, columns in MATCH_COLUMNS.items():
+        rows = batch.where((F.col("_src") == src) & F.col("transaction_id").isNotNull()).select(*columns)
+        path = os.path.join(state, src)
+        write_batch(rows, path, batch_id)
+        sides[src] = batch.sparkSession.read.schema(StructType(rows.schema.fields).add(BATCH, "long")).parquet(path)
+    new, earlier = F.col(BATCH) == batch_id, F.col(BATCH) < batch_id
+    tx, pay = sides["txn"], sides["pay"]
+    pairs = tx.where(new).drop(BATCH).join(pay.where(new | earlier).drop(BATCH), "transaction_id")
+    if batch_id:
+        pairs = pairs.unionByName(tx.where(earlier).drop(BATCH).join(pay.where(new).drop(BATCH), "transaction_id"))
+    return pairs
 
 
 def start_status_conflict_alerts(spark: SparkSession, folder: str, out: str, checkpoint: str,
                                  max_files: int | None = None, once: bool = True) -> StreamingQuery:
-    """Live conflict alerts, whichever side arrives first: an unbounded stream-stream
-    inner join keeps both sides in state, and each micro-batch appends only alerts
+    """Live conflict alerts, whichever side arrives first: successful log rows and failed
+    settlements are kept, and each micro-batch appends only alerts
     the alert table does not hold yet, so neither repeats nor replays alert twice."""
     path = os.path.join(out, "alerts")
-    rows = _joined(spark, folder, max_files, success_failed=True).select(
-        "transaction_id", "payment_id", "user_id", "amount", "upi_app", "bank", "created_at", "processed_at",
-        F.lit(reconcile.ALERT_LEVEL).alias("alert_level"))
+    rows = _log_and_settlements(spark, folder, max_files).where(
+        (F.col("_src") == "txn") & status_filter("status", "SUCCESS") | (F.col("_src") == "pay") & status_filter("payment_status", "FAILED"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        alerts = conform(batch, reconcile.ALERT_SCHEMA).distinct()
+        pairs = _new_pairs(batch, batch_id, os.path.join(out, "state"))
+        alerts = conform(pairs.withColumn("alert_level", F.lit(reconcile.ALERT_LEVEL)), reconcile.ALERT_SCHEMA).distinct()
         if exists(spark_, path):
             seen = spark_.read.parquet(path)
             cond = None
@@ -376,15 +389,14 @@ def start_delay_sla_breaches(spark: SparkSession, folder: str, out: str, checkpo
     micro-batch's rows are written as the batch's own partition, which a replay
     replaces."""
     path = os.path.join(out, "breaches")
-    pairs = _joined(spark, folder, max_files, success_failed=False)
-    rows = (pairs.where(delay_micros("created_at", "processed_at") > F.lit(sla_s * 1_000_000))
-            .select("transaction_id", "payment_id", "user_id", "upi_app", "bank", "created_at", "processed_at",
-                    round_seconds(delay_seconds("created_at", "processed_at"), 2).alias("processing_seconds")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(conform(batch, SLA_SCHEMA), path, batch_id)
+        late = (_new_pairs(batch, batch_id, os.path.join(out, "state"))
+                .where(delay_micros("created_at", "processed_at") > F.lit(sla_s * 1_000_000))
+                .withColumn("processing_seconds", round_seconds(delay_seconds("created_at", "processed_at"), 2)))
+        write_batch(conform(late, SLA_SCHEMA), path, batch_id)
 
-    return _start(rows, "delay_sla_breaches", checkpoint, handle, once=once)
+    return _start(_log_and_settlements(spark, folder, max_files), "delay_sla_breaches", checkpoint, handle, once=once)
 
 
 def sla_breaches(spark: SparkSession, out: str) -> DataFrame:
