@@ -83,38 +83,43 @@ class BucketedRecompute:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = materialize(batch)
         key = self.result_key
-        touched_keys = None
+        stored, touched_keys = {}, None
         for src, src_key in self.sources.items():
             rows = (batch.where(F.col("_src") == F.lit(src)).select(*self.columns[src])
                     .withColumn(BUCKET, bucket_of(src_key, self.buckets)))
-            write_batch(rows, self.state_path(src), batch_id, [BUCKET])
-            keys = rows.select(*[F.col(a).alias(b) for a, b in zip(src_key, key)], BUCKET)
+            path = self.state_path(src)
+            write_batch(rows, path, batch_id, [BUCKET])
+            # From here on the batch is read from its part of the state, not from its source again.
+            stored[src] = spark.read.schema(StructType([f for f in rows.schema if f.name != BUCKET]).add(BATCH, "long").add(BUCKET, "integer")).parquet(path)
+            keys = stored[src].where(F.col(BATCH) == batch_id).select(*[F.col(a).alias(b) for a, b in zip(src_key, key)], BUCKET)
             touched_keys = keys if touched_keys is None else touched_keys.unionByName(keys)
-        touched_keys = materialize(touched_keys.distinct())
         # At most ``buckets`` values reach the driver.
         ids = sorted(r[0] for r in touched_keys.select(BUCKET).distinct().collect())
         if not ids:
             return
+        # Without earlier results, every stored row belongs to a key of this batch.
+        first = not exists(spark, self.result_dir)
+        if not first:
+            touched_keys = materialize(touched_keys.distinct())
         tables = {}
         for src, src_key in self.sources.items():
-            path = self.state_path(src)
-            if exists(spark, path):
-                state = spark.read.parquet(path).where(F.col(BUCKET).isin(ids)).drop(BATCH)
+            state = stored[src].where(F.col(BUCKET).isin(ids)).drop(BATCH)
+            if not first:
                 probe = touched_keys.select(*[F.col(b).alias(a) for a, b in zip(src_key, key)], BUCKET)
-                tables[src] = _null_safe(state, probe, [*src_key, BUCKET], "left_semi").drop(BUCKET)
-            else:
-                tables[src] = spark.createDataFrame([], batch.select(*self.columns[src]).schema)
+                state = _null_safe(state, probe, [*src_key, BUCKET], "left_semi")
+            tables[src] = state.drop(BUCKET)
         fresh = self.compute(tables).withColumn(BUCKET, bucket_of(key, self.buckets)).withColumn(
             "_mark", F.lit(False))
-        if exists(spark, self.result_dir):
+        if not first:
             old = spark.read.parquet(self.result_dir).where(F.col(BUCKET).isin(ids) & ~F.col("_mark"))
             kept = _null_safe(old, touched_keys, [*key, BUCKET], "left_anti")
             fresh = kept.unionByName(fresh)
         # A placeholder row per touched bucket makes a bucket emptied of results overwrite too.
         marks = spark.createDataFrame([(i,) for i in ids], f"{BUCKET} int").withColumn("_mark", F.lit(True))
-        out = materialize(fresh.unionByName(marks, allowMissingColumns=True))
+        out = fresh.unionByName(marks, allowMissingColumns=True)
+        if not first:
+            out = materialize(out)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.result_dir))
 
