@@ -27,8 +27,9 @@ from tokenizers import Tokenizer
 
 from ledgermatch.llm.text_arrays import slices
 
-CACHED_CHUNKS = 250_000
-CACHED_FITS = 2_000_000
+# What an encoder remembers stays in its Python worker, also while other jobs run there: some 70 MB at most.
+CACHED_CHUNKS = 125_000
+CACHED_FITS = 500_000
 
 
 class WordEncoder:
@@ -114,8 +115,9 @@ class TextEncoder:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.known: dict[str, tuple[str, int]] = {}
-        self.older: dict[str, tuple[str, int]] = {}
+        # Ids of each chunk, a space before each: one string takes half the memory of ids with their number.
+        self.known: dict[str, str] = {}
+        self.older: dict[str, str] = {}
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode the chunks not met lately.  The memory of chunks is bounded, not the chunks:
@@ -128,12 +130,9 @@ class TextEncoder:
         for chunk in chunks - self.known.keys():
             normal = chunk.lower() if chunk.isascii() else self.normalize(chunk)
             spelled[chunk] = [w if w.isascii() and w.isprintable() else "".join([letters[b] for b in w.encode()]) for w in self.split(normal)]
-        encoded = {w: (" ".join([str(ids[t]) for t in tokens]), len(tokens))
-                   for w, tokens in self.words.encode(set().union(*spelled.values()))}
+        encoded = {w: "".join([f" {ids[t]}" for t in tokens]) for w, tokens in self.words.encode(set().union(*spelled.values()))}
         for chunk, words in spelled.items():
-            found = [encoded[w] for w in words]
-            self.known[chunk] = found[0] if len(found) == 1 else (
-                " ".join([f[0] for f in found]), sum([f[1] for f in found]))
+            self.known[chunk] = "".join([encoded[w] for w in words])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str]]:
         """Number of tokens and their ids, joined by spaces, of every text."""
@@ -144,11 +143,10 @@ class TextEncoder:
             split.append([c for i, part in enumerate(parts) for c in ([part] if i % 2 else part.replace("\n", " ").split(" "))])
         self._learn(set().union(*split) - self.special.keys())
         known = self.known
-        known.update({marker: (str(i), 1) for marker, i in self.special.items()})
+        known.update({marker: f" {i}" for marker, i in self.special.items()})
         for chunks in split:
-            found = [f for f in map(known.__getitem__, chunks) if f[1]]
-            ids, counts = zip(*found) if found else ((), ())
-            yield sum(counts), " ".join(ids)
+            ids = "".join(map(known.__getitem__, chunks))
+            yield ids.count(" "), ids[1:]
 
     def decode(self, ids: str) -> str:
         """The text that ids stand for: their tokens joined by spaces, as the vocabulary marks no word ends to restore.
