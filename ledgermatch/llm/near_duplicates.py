@@ -38,8 +38,8 @@ BANDS, ROWS = 12, 3
 RARITY = 0.25
 FREQUENCY_BUCKETS = 1 << 16
 DRAWS = BANDS * ROWS
-# Texts with fewer equal draws are no candidates: at a similarity of 0.8, one pair in 200 has so few.
-LEAST_EQUAL = 23
+# Texts with fewer equal draws are no candidates: at a similarity of 0.8, one pair in 4,500 has so few, about as many as share no band.
+LEAST_EQUAL = 20
 # Nearest texts of other groups that a text meets in a bucket and round.
 NEAREST = 8
 # Texts of a bucket that are compared with each other in one place.

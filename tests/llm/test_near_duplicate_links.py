@@ -40,3 +40,15 @@ def test_groups_are_those_of_all_candidate_pairs(spark, monkeypatch):
             group = [low if g == high else g for g in group]
     assert 1 < len(set(group)) < len(texts)
     assert found == dict(enumerate(group))
+
+
+def test_pairs_just_above_the_least_similarity_are_linked(spark):
+    # Made-up texts: 600 of 100 words each, and each once more with two words changed, which leaves a similarity of 0.81.
+    draw = random.Random(3)
+    texts = []
+    for number in range(600):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(100)]
+        texts += [" ".join(words), " ".join(f"x{number}" if place in (30, 60) else word for place, word in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.group_id for r in near.near_duplicates(docs).collect()}
+    assert found == {number: number - number % 2 for number in range(len(texts))}
