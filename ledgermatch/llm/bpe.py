@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from ledgermatch.llm.text_arrays import slices
 
-# What an encoder remembers stays in its Python worker, also while other jobs run there: some 70 MB at most.
+# What an encoder remembers stays in its Python worker, also while other jobs run there, so it is kept small.
 CACHED_CHUNKS = 125_000
 CACHED_FITS = 500_000
 
